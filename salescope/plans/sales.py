@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescope.operators import current, kpis
+from salescope.operators import current, kpis, patterns, products
 from salescope.plans import loaders
 from salescope.plans.sinks import write_partitioned
 from salescope.sources.tables import read_table
@@ -64,3 +64,65 @@ def channel_share(
 
 def best_worst_channel(spark: SparkSession, base: str, start: str = "2026-02-06", end: str = kpis.DEFAULT_DAY) -> DataFrame:
     return kpis.best_worst_channel(loaders.sales(spark, base), start, end)
+
+
+# --- products -----------------------------------------------------------------
+
+def product_sales_day(spark: SparkSession, base: str, day: str = products.DEFAULT_DAY) -> DataFrame:
+    return products.product_sales_day(loaders.product_sales(spark, base), loaders.products(spark, base), day)
+
+
+def product_ranks(spark: SparkSession, base: str, day: str = products.DEFAULT_DAY) -> DataFrame:
+    return products.product_ranks(loaders.product_sales(spark, base), loaders.products(spark, base), day)
+
+
+def top_products(spark: SparkSession, base: str, as_of: str = products.DEFAULT_AS_OF, k: int = 5) -> DataFrame:
+    return products.top_products(loaders.product_sales(spark, base), loaders.products(spark, base), as_of, k)
+
+
+# --- time patterns ------------------------------------------------------------
+
+def daily_change(spark: SparkSession, base: str) -> DataFrame:
+    return patterns.daily_change(loaders.sales(spark, base))
+
+
+def moving_average(spark: SparkSession, base: str, n: int = 7) -> DataFrame:
+    return patterns.moving_average(loaders.sales(spark, base), n)
+
+
+def weekly_revenue(spark: SparkSession, base: str) -> DataFrame:
+    return patterns.weekly_revenue(loaders.sales(spark, base))
+
+
+def channel_pivot(spark: SparkSession, base: str) -> DataFrame:
+    return patterns.channel_pivot(loaders.sales(spark, base))
+
+
+def sales_profile(spark: SparkSession, base: str) -> DataFrame:
+    return patterns.sales_profile(loaders.sales(spark, base))
+
+
+def last_n_days(spark: SparkSession, base: str, n: int = 7) -> DataFrame:
+    return patterns.last_n_days(loaders.sales(spark, base), n)
+
+
+def channel_mix_shift(spark: SparkSession, base: str) -> DataFrame:
+    return patterns.channel_mix_shift(loaders.sales(spark, base))
+
+
+def weekday_pattern(spark: SparkSession, base: str, start: str = patterns.DEFAULT_START, end: str = patterns.DEFAULT_END) -> DataFrame:
+    return patterns.weekday_pattern(loaders.sales(spark, base), start, end)
+
+
+def weekday_effect(
+    spark: SparkSession, base: str, weekday: int = 2, start: str = patterns.DEFAULT_START, end: str = patterns.DEFAULT_END
+) -> DataFrame:
+    return patterns.weekday_effect(loaders.sales(spark, base), weekday, start, end)
+
+
+def weekday_matrix(spark: SparkSession, base: str) -> DataFrame:
+    return patterns.weekday_matrix(loaders.sales(spark, base))
+
+
+def smoothed_channel_mix(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
+    return patterns.smoothed_channel_mix(loaders.sales(spark, base), n)
