@@ -71,3 +71,16 @@ def best_rank_listings(listings: DataFrame, key: Sequence[str] = LISTING_KEY) ->
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Exact repeats count once."""
     return df.dropDuplicates()
+
+
+# Reference queries (DuckDB) over the raw tables.
+LATEST_BRAND_SALES_SQL = (
+    "SELECT * FROM brand_daily_sales QUALIFY row_number() OVER (PARTITION BY sale_date, brand, channel ORDER BY updated_at DESC) = 1"
+)
+LATEST_PRODUCT_SALES_SQL = (
+    "SELECT * FROM product_daily_sales QUALIFY row_number() OVER (PARTITION BY sale_date, product_id ORDER BY loaded_at DESC) = 1"
+)
+BEST_RANK_LISTINGS_SQL = (
+    "SELECT * FROM market_competitors QUALIFY row_number() OVER (PARTITION BY crawl_date, source, product_name "
+    "ORDER BY ranking ASC NULLS LAST, category, brand, price, review_count, avg_rating) = 1"
+)

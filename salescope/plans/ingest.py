@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salescope.operators import competitors, quality
 from salescope.plans import loaders
-from salescope.plans.sinks import write_partitioned, write_table
+from salescope.plans.sinks import job_output, write_partitioned, write_table
 from salescope.sources import listings as src
 from salescope.sources import trend_payloads as tp
 from salescope.sources.tables import read_table
@@ -33,12 +33,13 @@ def trend_collect_counts(spark: SparkSession, base: str) -> DataFrame:
 def trend_collect_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Merge the flattened trend responses into the trend table on its five-column key.
 
-    With ``out``, the merged table is written partitioned by trend_date
-    (dynamic overwrite, so a rerun replaces the same partitions) and read back.
+    The merged table is written partitioned by trend_date to ``out`` (by
+    default a folder in the shared working folder), with dynamic overwrite so
+    a rerun replaces the same partitions, and read back.
     """
     merged = tp.merge_trends(read_table(spark, base, "search_trends"), flatten_trends(spark, base))
-    if out is None:
-        return merged
+    out = out or job_output(spark, "trend_collect_job", base)
+    merged = merged.checkpoint(eager=True)
     write_partitioned(merged, out, "trend_date")
     return spark.read.schema(merged.schema).parquet(out).select(*merged.columns)
 
@@ -68,26 +69,24 @@ def collected_listings(spark: SparkSession, base: str, top_n: int = 10) -> DataF
 def listing_collect_job(spark: SparkSession, base: str, out: str | None = None, top_n: int = 10) -> DataFrame:
     """The weekly collection run: parse both feeds, tag brands, drop invalid rows and upsert into the listing table.
 
-    Returns the upserted listing table; with ``out`` it is written partitioned
-    by crawl_date and the load audit beside it (``out``/_audit).
+    The upserted listing table is written partitioned by crawl_date to ``out``
+    (by default a folder in the shared working folder), the load audit beside
+    it, and read back.
     """
     new = collected_listings(spark, base, top_n).filter(
         F.col("product_name").isNotNull() & F.col("price").isNotNull() & F.col("crawl_date").isNotNull()
     )
-    merged = quality.upsert_listings(loaders.raw_listings(spark, base), new)
-    if out is None:
-        return merged
-    merged = merged.checkpoint(eager=True)
+    merged = quality.upsert_listings(loaders.raw_listings(spark, base), new).checkpoint(eager=True)
+    out = out or job_output(spark, "listing_collect_job", base)
     write_partitioned(merged, out, "crawl_date")
     write_table(load_audit(spark, base, top_n), f"{out.rstrip('/')}_audit")
     return spark.read.schema(merged.schema).parquet(out).select(*merged.columns)
 
 
 def sales_constraint_violations(spark: SparkSession, base: str, quarantine_out: str | None = None) -> DataFrame:
-    """Violations per table and rule; with ``quarantine_out`` the violating rows are written there by table and rule."""
+    """Violations per table and rule; the violating rows are written to a quarantine table partitioned by table and rule."""
     counts, quarantine = quality.sales_constraint_violations(
         read_table(spark, base, "brand_daily_sales"), read_table(spark, base, "product_daily_sales"), read_table(spark, base, "products")
     )
-    if quarantine_out is not None:
-        write_partitioned(quarantine, quarantine_out, "table_name", "rule")
+    write_partitioned(quarantine, quarantine_out or job_output(spark, "sales_quarantine", base), "table_name", "rule")
     return counts

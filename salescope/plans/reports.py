@@ -1,7 +1,6 @@
 """Scheduled report jobs: the daily digest, weekly and monthly brand reports, and report text.
 
-With an output folder, each job writes its rows keyed by its report date as
-a partition and overwrites that partition dynamically: a rerun for the same
+Each job writes its rows keyed by its report date as a partition and overwrites that partition dynamically: a rerun for the same
 date replaces its rows and never duplicates them.
 """
 
@@ -17,7 +16,7 @@ from salescope.functions import formatting as fmt
 from salescope.functions.expressions import as_date
 from salescope.operators import competitors, kpis, products
 from salescope.plans import loaders
-from salescope.plans.sinks import write_partitioned
+from salescope.plans.sinks import job_output, write_partitioned
 
 DEFAULT_AS_OF = kpis.DEFAULT_AS_OF
 
@@ -72,8 +71,9 @@ def daily_digest(
 def daily_report_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
     """The scheduled daily run condensed into one digest row.
 
-    With ``out``, the digest and both alert tables are written under it,
-    partitioned by as_of, and the digest is read back.
+    The digest and both alert tables are written under ``out`` (by default a
+    folder in the shared working folder), partitioned by as_of, and the
+    digest is read back.
     """
     digest, kpi_alerts, comp_alerts = daily_digest(
         loaders.sales(spark, base),
@@ -83,9 +83,7 @@ def daily_report_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF,
         loaders.alert_overrides(spark, base),
         as_of,
     )
-    if out is None:
-        return digest
-    root = out.rstrip("/")
+    root = (out or job_output(spark, "daily_report_job", base)).rstrip("/")
     d = F.lit(as_date(as_of))
     write_partitioned(digest, f"{root}/digest", "as_of")
     write_partitioned(kpi_alerts.withColumn("as_of", d), f"{root}/kpi_alerts", "as_of")
@@ -94,19 +92,17 @@ def daily_report_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF,
 
 
 def weekly_report_job(spark: SparkSession, base: str, end: str = kpis.DEFAULT_DAY, out: str | None = None) -> DataFrame:
-    """This week against the week before per brand; with ``out``, written keyed by end date (reruns replace)."""
+    """This week against the week before per brand, written keyed by end date (reruns replace)."""
     report = kpis.weekly_summary(loaders.sales(spark, base), end)
-    if out is None:
-        return report
+    out = out or job_output(spark, "weekly_report_job", base)
     write_partitioned(report.withColumn("end_date", F.lit(as_date(end))), out, "end_date")
     return spark.read.parquet(out).filter(F.col("end_date") == F.lit(as_date(end))).select(*report.columns)
 
 
 def monthly_report_job(spark: SparkSession, base: str, year: int = 2026, month: int = 1, out: str | None = None) -> DataFrame:
-    """One calendar month against the previous one per brand; with ``out``, written keyed by year and month."""
+    """One calendar month against the previous one per brand, written keyed by year and month (reruns replace)."""
     report = kpis.monthly_summary(loaders.sales(spark, base), year, month)
-    if out is None:
-        return report
+    out = out or job_output(spark, "monthly_report_job", base)
     keyed = report.withColumns({"year": F.lit(year), "month": F.lit(month)})
     write_partitioned(keyed, out, "year", "month")
     stored = spark.read.parquet(out)

@@ -10,15 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salescope.operators import current, kpis, patterns, products
 from salescope.plans import loaders
-from salescope.plans.sinks import write_partitioned
+from salescope.plans.sinks import job_output, write_partitioned
 from salescope.sources.tables import read_table
 
 
 def latest_brand_sales(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Current version of every sales key; written partitioned by sale_date when ``out`` is given."""
+    """Current version of every sales key, written partitioned by sale_date (to ``out`` or the job's default folder)."""
     result = current.latest_brand_sales(read_table(spark, base, "brand_daily_sales"))
-    if out is None:
-        return result
+    out = out or job_output(spark, "latest_brand_sales", base)
     write_partitioned(result, out, "sale_date")
     return spark.read.schema(result.schema).parquet(out).select(*result.columns)
 

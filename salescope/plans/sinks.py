@@ -16,9 +16,14 @@ def write_partitioned(df: DataFrame, path: str, *partition_cols: str, mode: str
 
     With ``mode='overwrite'`` only the partitions present in ``df`` are
     replaced (dynamic partition overwrite), so reruns are idempotent.
+
+    Rows are rebalanced on the partition columns first: adaptive execution
+    then writes few files per partition value, and still splits a partition
+    value that holds a large share of the rows across several tasks.
     """
     (
-        df.write.mode(mode)
+        df.hint("rebalance", *partition_cols)
+        .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
@@ -31,3 +36,12 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by:
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.parquet(path)
+
+
+def job_output(spark, job: str, base: str) -> str:
+    """Default output folder of ``job`` over the tables under ``base``: inside the shared working folder."""
+    import hashlib
+
+    from salescope.session import work_dir
+
+    return f"{work_dir(spark)}/{job}/{hashlib.sha1(base.encode()).hexdigest()[:12]}"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salescope.operators import current, trends as tr
 from salescope.plans import loaders
-from salescope.plans.sinks import write_partitioned
+from salescope.plans.sinks import job_output, write_partitioned
 from salescope.sources.tables import read_table
 
 
@@ -22,10 +22,9 @@ def _window(spark: SparkSession, base: str, days: int | None, as_of: str = tr.DE
 
 
 def trend_latest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Current value per trend key; written partitioned by trend_date when ``out`` is given."""
+    """Current value per trend key, written partitioned by trend_date (to ``out`` or the job's default folder)."""
     result = current.trend_latest(read_table(spark, base, "search_trends"))
-    if out is None:
-        return result
+    out = out or job_output(spark, "trend_latest", base)
     write_partitioned(result, out, "trend_date")
     return spark.read.schema(result.schema).parquet(out).select(*result.columns)
 

@@ -162,3 +162,21 @@ def incremental_alerts(
     alerts = spark.read.parquet(alerts_table)
     return alerts.select(*ALERT_ROW_COLUMNS)
 
+
+# Reference query (DuckDB): the alert table the stream maintains, computed in one batch.
+INCREMENTAL_ALERTS_SQL = """
+WITH c AS (
+  SELECT * FROM brand_daily_sales QUALIFY row_number() OVER (PARTITION BY sale_date, brand, channel ORDER BY updated_at DESC) = 1
+),
+d AS (SELECT brand, sale_date AS day, SUM(revenue) AS revenue, SUM(orders)::BIGINT AS orders FROM c GROUP BY ALL),
+j AS (
+  SELECT d.brand, d.day, d.revenue, d.orders, p.revenue AS prev_revenue, p.orders AS prev_orders,
+         CASE WHEN p.revenue IS NULL OR p.revenue = 0 THEN NULL ELSE 100.0 * (d.revenue::DOUBLE - p.revenue::DOUBLE) / p.revenue::DOUBLE END AS revenue_change_pct,
+         CASE WHEN p.orders IS NULL OR p.orders = 0 THEN NULL ELSE 100.0 * (d.orders - p.orders)::DOUBLE / p.orders END AS order_change_pct,
+         COALESCE(o.revenue_threshold, -20.0) AS rt, COALESCE(o.order_threshold, -15.0) AS ot
+  FROM d LEFT JOIN d p ON p.brand = d.brand AND p.day = d.day - 7 LEFT JOIN alert_overrides o ON o.brand = d.brand
+)
+SELECT brand, day, revenue, orders, prev_revenue, prev_orders, revenue_change_pct, order_change_pct,
+       COALESCE(revenue_change_pct < rt, FALSE) AS revenue_alert, COALESCE(order_change_pct < ot, FALSE) AS order_alert
+FROM j
+"""
