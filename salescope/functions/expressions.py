@@ -9,9 +9,8 @@ intermediate decimal scale.
 from __future__ import annotations
 
 import datetime as dt
-from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -29,21 +28,54 @@ def sum0(c: Column | str, dtype: str | None = None) -> Column:
     return F.coalesce(F.sum(col(c)), zero)
 
 
-def round_ratio(num: Column | str, den: Column | str, scale: int, dtype: str | None = None) -> Column:
+_HALF_UP_RATIO = """
+CREATE OR REPLACE TEMPORARY FUNCTION salescope_half_up_ratio(n DECIMAL(38,6), d DECIMAL(38,6), k INT)
+RETURNS DECIMAL(38,6)
+RETURN CASE WHEN d IS NULL OR d = 0 OR n IS NULL THEN NULL
+  ELSE CAST((CASE WHEN (n < 0) <> (d < 0) THEN -1 ELSE 1 END)
+            * ((abs(n) * CAST(2 * power(10, k) AS DECIMAL(20,0)) + abs(d)) div (abs(d) * 2)) AS DECIMAL(38,0))
+       / CAST(power(10, k) AS DECIMAL(20,0)) END
+"""
+_registered: set[str] = set()
+
+
+def _ensure_half_up_ratio() -> None:
+    """Register the rounding function once per session (temporary functions are session-scoped)."""
+    spark = SparkSession.getActiveSession()
+    key = spark._jsparkSession.sessionUUID()
+    if key not in _registered:
+        spark.sql(_HALF_UP_RATIO)
+        _registered.add(key)
+
+
+def round_ratio(num: Column | str, den: Column | str, scale: int, dtype: str | None = None, inline: bool = False) -> Column:
     """Exact ``round(num / den, scale)``, half up (away from zero); null when den is 0 or null.
 
     ``num`` and ``den`` are integers or decimals with at most 6 fraction digits.
     The rounded quotient is ``(2·|num|·10^scale + |den|) div (2·|den|)``, which
-    Spark's ``div`` evaluates exactly, with the sign restored afterwards.
+    Spark's ``div`` evaluates exactly, with the sign restored afterwards. The
+    formula is a SQL function registered once per session; the analyzer
+    inlines it, so it runs as native, code-generated expressions. Inside a
+    higher-order function's lambda, where SQL functions cannot be called, pass
+    ``inline=True`` to build the same expression from columns.
     """
+    if inline:
+        return _round_ratio_inline(num, den, scale, dtype)
+    _ensure_half_up_ratio()
+    out = F.call_function(
+        "salescope_half_up_ratio", col(num).cast("decimal(38,6)"), col(den).cast("decimal(38,6)"), F.lit(scale)
+    )
+    return out.cast(dtype) if dtype else out
+
+
+def _round_ratio_inline(num: Column | str, den: Column | str, scale: int, dtype: str | None) -> Column:
     n = col(num).cast("decimal(38,6)")
     d = col(den).cast("decimal(38,6)")
     an, ad = F.abs(n), F.abs(d)
     doubled = (an * F.lit(2 * 10**scale) + ad).cast("decimal(38,6)")
     quotient = F.call_function("div", doubled, (ad * F.lit(2)).cast("decimal(38,6)"))
     signed = F.when((n < 0) != (d < 0), -quotient).otherwise(quotient)
-    unit = F.lit(Decimal(1).scaleb(-scale)) if scale > 0 else F.lit(Decimal(1))
-    value = signed.cast("decimal(38,0)") * unit
+    value = signed.cast("decimal(38,0)") / F.lit(10**scale).cast("decimal(20,0)")
     out = F.when(d.isNull() | (d == 0) | n.isNull(), F.lit(None)).otherwise(value)
     return out.cast(dtype) if dtype else out
 

@@ -59,7 +59,7 @@ def _breakdown(channels: Column, total: Column, with_orders: bool) -> Column:
         fields = [x["channel"].alias("channel"), x["revenue"].cast(MONEY).alias("revenue")]
         if with_orders:
             fields.append(x["orders"].cast("bigint").alias("orders"))
-        fields.append(round_ratio(x["revenue"] * F.lit(100), total, 1, "decimal(5,1)").alias("share_pct"))
+        fields.append(round_ratio(x["revenue"] * F.lit(100), total, 1, "decimal(5,1)", inline=True).alias("share_pct"))
         return F.struct(*fields)
 
     return F.coalesce(F.transform(F.array_sort(channels, order), shaped), F.array())
