@@ -12,6 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from salescope.functions.expressions import as_date, round_ratio
 from salescope.functions.sqltext import CURRENT_PRODUCT_SALES, cents, half_up
@@ -66,7 +67,13 @@ def top_products(fact: DataFrame, products: DataFrame, as_of: str | dt.date = DE
     kth = rows.select("revenue").orderBy(F.col("revenue").desc()).limit(k).agg(F.min("revenue")).scalar()
     total = rows.agg(F.sum("revenue")).scalar()
     head = rows.filter(F.col("revenue") >= kth)
-    ranked = rank_desc(head, "revenue", (), "revenue_rank", buckets=1)
+    # the head holds at most k distinct revenues: rank those, then attach to the rows
+    values = head.groupBy("revenue").agg(F.count(F.lit(1)).alias("_n"))
+    above = F.coalesce(
+        F.sum("_n").over(Window.orderBy(F.col("revenue").desc()).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+    )
+    ranks = values.select("revenue", (above + 1).cast("bigint").alias("revenue_rank"))
+    ranked = head.join(ranks, "revenue")
     return ranked.select(
         "product_id",
         "brand",
