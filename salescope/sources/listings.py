@@ -265,3 +265,25 @@ SELECT crawl_date, source, category, page, ranking::BIGINT AS ranking,
        TRY_CAST(trim(lprice) AS DECIMAL(12,2)) AS price, 0::BIGINT AS review_count, NULL::DECIMAL(3,2) AS avg_rating, mall
 FROM e WHERE TRY_CAST(trim(lprice) AS DECIMAL(12,2)) IS NOT NULL AND title IS NOT NULL
 """
+
+
+def parse_display_number(text) -> F.Column:
+    """A displayed number as decimal: commas, the currency suffix and parentheses removed; null if not a number."""
+    cleaned = F.regexp_replace(F.regexp_replace(text, r"[,()원]", ""), r"^\s+|\s+$", "")
+    return F.when(cleaned.rlike(r"^\d+(\.\d+)?$"), cleaned.try_cast("decimal(20,2)"))
+
+
+def clean_listing_fields(raw: DataFrame) -> DataFrame:
+    """Clean raw string listing fields: title without ``<b>`` tags, trimmed and cut to 200 characters;
+    price and review count parsed from display text (missing or empty as 0, malformed as null)."""
+    price = F.when(F.coalesce(F.trim(F.col("price")), F.lit("")) == "", F.lit(0)).otherwise(parse_display_number(F.col("price")))
+    reviews = F.when(F.coalesce(F.trim(F.col("review_count")), F.lit("")) == "", F.lit(0)).otherwise(
+        parse_display_number(F.col("review_count"))
+    )
+    return raw.withColumns(
+        {
+            "product_name": clean_title(F.col("product_name")),
+            "price": price.cast("decimal(12,2)"),
+            "review_count": reviews.cast("bigint"),
+        }
+    )
