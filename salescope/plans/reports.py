@@ -29,6 +29,8 @@ def daily_digest(
     overrides: DataFrame | None,
     as_of: str | dt.date = DEFAULT_AS_OF,
     top_k: int = 5,
+    kpi_alerts: DataFrame | None = None,
+    comp_alerts: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(digest row, KPI alert rows, competitor alert rows) of the daily run.
 
@@ -36,13 +38,16 @@ def daily_digest(
     (not capped), ``has_anomaly``, ``has_data``, the sorted brands present
     yesterday and the top product ids. Each part is an aggregate attached as
     a scalar subquery, so the row exists (with zeros and empty arrays) even
-    for an empty day.
+    for an empty day. Alert rows already computed (for example, read back
+    from the alert tables) can be passed in so they are not recomputed.
     """
     d = as_date(as_of)
     y = d - dt.timedelta(days=1)
     totals = kpis.portfolio_totals(sales, d)
-    kpi_alerts = kpis.kpi_alerts(kpis.brand_wow(sales, d), overrides)
-    comp_alerts = competitors.competitor_alerts(competitors.competitor_changes(listings, d))
+    if kpi_alerts is None:
+        kpi_alerts = kpis.kpi_alerts(kpis.brand_wow(sales, d), overrides)
+    if comp_alerts is None:
+        comp_alerts = competitors.competitor_alerts(competitors.competitor_changes(listings, d))
     top = products.top_products(fact, product_dim, d, top_k)
     n_kpi = kpi_alerts.agg(F.count(F.lit(1))).scalar()
     n_comp = comp_alerts.agg(F.count(F.lit(1))).scalar()
@@ -71,24 +76,38 @@ def daily_digest(
 def daily_report_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, out: str | None = None) -> DataFrame:
     """The scheduled daily run condensed into one digest row.
 
-    The digest and both alert tables are written under ``out`` (by default a
-    folder in the shared working folder), partitioned by as_of, and the
-    digest is read back.
+    The two alert tables are written first under ``out`` (by default a folder
+    in the shared working folder), partitioned by as_of; the digest counts the
+    written alert rows instead of recomputing them, is written beside them and
+    read back.
     """
-    digest, kpi_alerts, comp_alerts = daily_digest(
-        loaders.sales(spark, base),
+    d = as_date(as_of)
+    sales = loaders.sales(spark, base)
+    listings = loaders.listings(spark, base)
+    overrides = loaders.alert_overrides(spark, base)
+    root = (out or job_output(spark, "daily_report_job", base)).rstrip("/")
+    day = F.lit(d)
+    kpi_alerts = kpis.kpi_alerts(kpis.brand_wow(sales, d), overrides)
+    comp_alerts = competitors.competitor_alerts(competitors.competitor_changes(listings, d))
+    write_partitioned(kpi_alerts.withColumn("as_of", day), f"{root}/kpi_alerts", "as_of")
+    write_partitioned(comp_alerts.withColumn("as_of", day), f"{root}/competitor_alerts", "as_of")
+    # explicit schemas: a day without alerts leaves no data files to infer from
+    kpi_schema = kpi_alerts.withColumn("as_of", day).schema
+    comp_schema = comp_alerts.withColumn("as_of", day).schema
+    written_kpi = spark.read.schema(kpi_schema).parquet(f"{root}/kpi_alerts").filter(F.col("as_of") == day)
+    written_comp = spark.read.schema(comp_schema).parquet(f"{root}/competitor_alerts").filter(F.col("as_of") == day)
+    digest, _, _ = daily_digest(
+        sales,
         loaders.product_sales(spark, base),
         loaders.products(spark, base),
-        loaders.listings(spark, base),
-        loaders.alert_overrides(spark, base),
-        as_of,
+        listings,
+        overrides,
+        d,
+        kpi_alerts=written_kpi,
+        comp_alerts=written_comp,
     )
-    root = (out or job_output(spark, "daily_report_job", base)).rstrip("/")
-    d = F.lit(as_date(as_of))
     write_partitioned(digest, f"{root}/digest", "as_of")
-    write_partitioned(kpi_alerts.withColumn("as_of", d), f"{root}/kpi_alerts", "as_of")
-    write_partitioned(comp_alerts.withColumn("as_of", d), f"{root}/competitor_alerts", "as_of")
-    return spark.read.parquet(f"{root}/digest").filter(F.col("as_of") == d).select(*digest.columns)
+    return spark.read.parquet(f"{root}/digest").filter(F.col("as_of") == day).select(*digest.columns)
 
 
 def weekly_report_job(spark: SparkSession, base: str, end: str = kpis.DEFAULT_DAY, out: str | None = None) -> DataFrame:
