@@ -31,5 +31,6 @@ CURRENT_PRODUCT_SALES = current("product_daily_sales", "sale_date, product_id",
 CURRENT_TRENDS = current("search_trends", "trend_date, brand, product_group, keyword, source", "collected_at")
 BEST_RANK_LISTINGS = (
     "(SELECT * FROM market_competitors QUALIFY row_number() OVER (PARTITION BY crawl_date, source, product_name "
-    "ORDER BY ranking ASC NULLS LAST, category, brand, price, review_count, avg_rating) = 1)"
+    "ORDER BY ranking ASC NULLS LAST, category NULLS LAST, brand NULLS LAST, price NULLS LAST, "
+    "review_count NULLS LAST, avg_rating NULLS LAST) = 1)"
 )

@@ -57,12 +57,15 @@ def best_rank_listings(listings: DataFrame, key: Sequence[str] = LISTING_KEY) ->
     """One row per listing and crawl: the smallest ranking, nulls last.
 
     A listing can appear twice in one crawl (a sponsored slot); the organic,
-    better rank is kept. Remaining ties are broken by the other columns so the
-    result does not depend on input order.
+    better rank is kept. Remaining ties are broken by the other columns in
+    ascending order, nulls last (a row with the value filled in beats one
+    without), so the result does not depend on input order.
     """
     rest = [c for c in listings.columns if c not in key and c != "ranking"]
-    best = F.min(F.struct(F.col("ranking").isNull().alias("_null_rank"), F.col("ranking"), *[F.col(c) for c in rest]))
-    reduced = listings.groupBy(*key).agg(best.alias("_row"))
+    fields = []
+    for c in ["ranking", *rest]:
+        fields += [F.col(c).isNull().alias(f"_null_{c}"), F.col(c)]
+    reduced = listings.groupBy(*key).agg(F.min(F.struct(*fields)).alias("_row"))
     return reduced.select(
         *[F.col(k) for k in key], *[F.col(f"_row.{c}").alias(c) for c in ["ranking", *rest]]
     ).select(*listings.columns)
@@ -82,5 +85,6 @@ LATEST_PRODUCT_SALES_SQL = (
 )
 BEST_RANK_LISTINGS_SQL = (
     "SELECT * FROM market_competitors QUALIFY row_number() OVER (PARTITION BY crawl_date, source, product_name "
-    "ORDER BY ranking ASC NULLS LAST, category, brand, price, review_count, avg_rating) = 1"
+    "ORDER BY ranking ASC NULLS LAST, category NULLS LAST, brand NULLS LAST, price NULLS LAST, "
+    "review_count NULLS LAST, avg_rating NULLS LAST) = 1"
 )

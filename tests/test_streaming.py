@@ -1,4 +1,6 @@
+import datetime as dt
 import os
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -49,3 +51,24 @@ def test_registered_stream_jobs_run(spark, sf001):
     assert rows == current.best_rank_listings(read_table(spark, sf001, "market_competitors")).count()
     alerts = streams.incremental_alerts(spark, sf001)
     assert alerts.filter(F.col("revenue").isNull()).count() == 0
+
+
+def test_best_rank_ties_prefer_filled_values(spark):
+    schema = (
+        "crawl_date date, source string, category string, product_name string, brand string, "
+        "price decimal(12,2), ranking bigint, review_count bigint, avg_rating decimal(3,2)"
+    )
+    d = dt.date(2026, 1, 5)
+    rows = [
+        (d, "shop", "dryer", "A", "X", Decimal("10.00"), 3, 5, None),
+        (d, "shop", "dryer", "A", "X", Decimal("10.00"), 3, 5, Decimal("4.10")),
+        (d, "shop", "dryer", "A", "X", Decimal("9.00"), None, 5, Decimal("1.00")),
+        (d, "shop", "dryer", "B", None, Decimal("7.00"), None, None, None),
+        (d, "shop", "dryer", "B", "Y", Decimal("7.00"), None, None, None),
+        (d, "shop", "dryer", "B", "Y", Decimal("7.00"), None, None, None),
+    ]
+    got = current.best_rank_listings(spark.createDataFrame(rows, schema))
+    by_name = {r.product_name: r for r in got.collect()}
+    assert len(by_name) == 2
+    assert by_name["A"].ranking == 3 and by_name["A"].avg_rating == Decimal("4.10")
+    assert by_name["B"].ranking is None and by_name["B"].brand == "Y"
