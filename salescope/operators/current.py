@@ -3,12 +3,14 @@
 Feeds are append-only: repeats, late loads and corrections that re-send a key
 with a newer load stamp. Every report reads the current rows.
 
-The reduction is a grouped ``max`` over a struct whose first field is the
-version stamp. That is a partial-plus-final aggregation: exact repeats and
-superseded versions collapse map-side before the shuffle, so even a key that
-holds a large share of the rows ships one row per map task. A date filter
-applied afterwards is on a grouping column, so Catalyst pushes it below the
-aggregate into the Parquet scan.
+The reduction is a grouped ``max_by(column, version)`` per column. That is a
+partial-plus-final hash aggregation: exact repeats and superseded versions
+collapse map-side before the shuffle, so even a key that holds a large share
+of the rows ships one row per map task. Each column is its own aggregate, so
+Catalyst drops the ones a report does not use and the Parquet scan reads only
+the key, the version and the columns the report needs. A date filter applied
+afterwards is on a grouping column, so it is pushed below the aggregate into
+the scan.
 """
 
 from __future__ import annotations
@@ -27,15 +29,13 @@ LISTING_KEY = ("crawl_date", "source", "product_name")
 def latest_by(df: DataFrame, key: Sequence[str], version: str) -> DataFrame:
     """One row per ``key``: the row with the greatest ``version``.
 
-    Rows equal in key and version must be copies; ties are then harmless.
-    Output keeps the input's columns and order.
+    Rows equal in key and version must be copies, so taking each column from
+    a newest row gives one whole row (nulls are copied as values). Output
+    keeps the input's columns and order.
     """
     rest = [c for c in df.columns if c not in key and c != version]
-    newest = F.max(F.struct(F.col(version), *[F.col(c) for c in rest])).alias("_row")
-    reduced = df.groupBy(*key).agg(newest)
-    return reduced.select(*[F.col(k) for k in key], *[F.col(f"_row.{c}").alias(c) for c in [version, *rest]]).select(
-        *df.columns
-    )
+    newest = [F.max(version).alias(version), *[F.max_by(c, version).alias(c) for c in rest]]
+    return df.groupBy(*key).agg(*newest).select(*df.columns)
 
 
 def latest_brand_sales(sales: DataFrame) -> DataFrame:

@@ -48,7 +48,9 @@ def daily_revenue(sales: DataFrame) -> DataFrame:
 def align_series(trends: DataFrame, sales: DataFrame, by_source: bool = True, lag: int = 0) -> DataFrame:
     """Pairs of mean trend at day t and revenue at t + lag, on dates present in both."""
     x = daily_trend(trends, by_source)
-    y = daily_revenue(sales).withColumn("date", F.date_sub("date", lag))
+    y = daily_revenue(sales)
+    if lag:
+        y = y.withColumn("date", F.date_sub("date", lag))
     return x.join(y, ["brand", "date"], "inner")
 
 
