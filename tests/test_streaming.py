@@ -72,3 +72,29 @@ def test_best_rank_ties_prefer_filled_values(spark):
     assert len(by_name) == 2
     assert by_name["A"].ranking == 3 and by_name["A"].avg_rating == Decimal("4.10")
     assert by_name["B"].ranking is None and by_name["B"].brand == "Y"
+
+
+def test_latest_version_copies_nulls_and_ignores_older_rows(spark):
+    schema = "sale_date date, brand string, channel string, revenue decimal(14,2), ad_spend decimal(12,2), updated_at timestamp"
+    d = dt.date(2026, 2, 1)
+    t0, t1 = dt.datetime(2026, 2, 2, 1), dt.datetime(2026, 2, 2, 9)
+    rows = [
+        (d, "X", "web", Decimal("100.00"), Decimal("10.00"), t0),
+        (d, "X", "web", Decimal("120.00"), None, t1),
+        (d, "X", "web", Decimal("120.00"), None, t1),
+        (d, "X", "app", None, Decimal("5.00"), t1),
+        (d, "x", "app", Decimal("7.00"), Decimal("1.00"), t0),
+    ]
+    df = spark.createDataFrame(rows, schema)
+    got = current.latest_brand_sales(df)
+    assert got.columns == df.columns
+    assert sorted((tuple(r) for r in got.collect()), key=repr) == sorted(
+        [
+            (d, "X", "app", None, Decimal("5.00"), t1),
+            (d, "X", "web", Decimal("120.00"), None, t1),
+            (d, "x", "app", Decimal("7.00"), Decimal("1.00"), t0),
+        ],
+        key=repr,
+    )
+    assert _rows(current.latest_brand_sales(got)) == _rows(got)
+    assert _rows(current.latest_brand_sales(got.unionByName(df.filter(F.col("updated_at") == t0)))) == _rows(got)
