@@ -1,10 +1,11 @@
 """Byte-level BPE encoding by a lazily built transducer, and streaming decoding.
 
-The merge ranks are compiled into a deterministic transducer while it runs. A
-state holds the bytes whose tokens are still open; reading a byte leads to the
-next state and emits the tokens that no later byte can change. How far it looks
-ahead is bounded by the longest token. Transitions are built when first needed
-and dropped together when there are too many.
+The merge ranks are compiled into a transducer while it runs. Its states are the
+tokens: being in one means that it was the last token. An edge leads to each
+token that can come next, which the ranks decide when the edge is first asked
+for. The encoder looks ahead along the longest token that matches and shortens
+it where no edge leads on, so what it emits is the only sequence of edges over
+the whole input, which is its BPE encoding.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,8 +25,8 @@ from salescope.llm.support import read_input, text_bytes
 
 #: How a text is split before its parts are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MAX_STATES = 200_000
-MAX_WORDS = 300_000
+MAX_EDGES = 500_000
+MAX_WORDS = 200_000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -33,36 +35,19 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class State(dict):
-    """Transitions by byte to (next state, emitted ids); ``tail`` is what the open bytes encode to if the input ends."""
-
-    __slots__ = ("before", "open", "tail")
-
-
 class Transducer:
     """Encodes byte strings by merge ranks."""
 
-    def __init__(self, ranks: dict[bytes, int], max_states: int = MAX_STATES):
+    def __init__(self, ranks: dict[bytes, int], max_edges: int = MAX_EDGES):
         self.ranks = ranks
-        self.begun = {token[:i] for token in ranks for i in range(1, len(token))}
-        self.max_states = max_states
-        self.pairs: dict[tuple[int, int], bool] = {}
         self.bytes_of = {i: token for token, i in ranks.items()}
-        self._reset()
-
-    def _reset(self) -> None:
-        self.states: dict[tuple[int, bytes], State] = {}
-        self.start = self._state(-1, b"", ())
-
-    def _state(self, before: int, open_: bytes, tail: tuple[int, ...]) -> State:
-        state = self.states.get((before, open_))
-        if state is None:
-            state = self.states[before, open_] = State()
-            state.before, state.open, state.tail = before, open_, tail
-        return state
+        self.start = max(ranks.values()) + 1
+        self.begun = {token[:i] for token in ranks for i in range(1, len(token))}
+        self.max_edges = max_edges
+        self.edges: dict[int, bool] = {}
 
     def merge(self, data: bytes) -> list[int]:
-        """Tokens of a short string by its definition: merge the lowest-ranked neighbours until none can be."""
+        """Tokens of a short string by definition: merge the lowest-ranked neighbours until none can be."""
         parts = [data[i : i + 1] for i in range(len(data))]
         while len(parts) > 1:
             rank, at = min((self.ranks.get(parts[i] + parts[i + 1], 1 << 60), i) for i in range(len(parts) - 1))
@@ -71,68 +56,62 @@ class Transducer:
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
         return [self.ranks[p] for p in parts]
 
-    def _follows(self, before: int, token: int) -> bool:
-        """Whether ``token`` can come right after ``before`` (-1: at the start) in an encoding."""
-        known = self.pairs.get((before, token))
-        if known is None:
-            if len(self.pairs) > 2 * self.max_states:
-                self.pairs.clear()
-            want = [token] if before < 0 else [before, token]
-            known = self.pairs[before, token] = self.merge(b"".join(self.bytes_of[t] for t in want)) == want
+    def _edge(self, key: int, state: int, token: int) -> bool:
+        """Build the edge from ``state`` to ``token``: whether the two together are encoded as just these."""
+        want = [token] if state == self.start else [state, token]
+        if len(self.edges) >= self.max_edges:
+            self.edges.clear()
+        known = self.edges[key] = self.merge(b"".join(self.bytes_of[t] for t in want)) == want
         return known
 
-    def _grow(self, state: State, byte: int) -> tuple[State, tuple[int, ...]]:
-        """Build the transition of ``state`` for ``byte``.
-
-        A string's encoding ends in the one token that can follow the encoding
-        of what is before it, so encodings of all prefixes follow in turn.
-        """
-        data, n = state.open + bytes([byte]), len(state.open) + 1
-        paths: list[tuple[int, ...] | None] = [()]
-        for end in range(1, n + 1):
-            path = None
-            for begin in range(end):
-                token = self.ranks.get(data[begin:end])
-                if token is not None and paths[begin] is not None:
-                    if self._follows(paths[begin][-1] if paths[begin] else state.before, token):
-                        path = (*paths[begin], token)
-                        break
-            paths.append(path)
-        # A later token begins at the end, or where the rest begins a longer token: what all these agree on is final.
-        ways = [paths[n]] + [paths[i] for i in range(n) if paths[i] is not None and data[i:] in self.begun]
-        final = os.path.commonprefix(ways)
-        used = sum(len(self.bytes_of[t]) for t in final)
-        if len(self.states) >= self.max_states:
-            self._reset()
-        after = self._state(final[-1] if final else state.before, data[used:], paths[n][len(final) :])
-        state[byte] = after, final
-        return state[byte]
-
     def encode(self, data: bytes) -> list[int]:
         """Ids of one part of a split text."""
-        state, out = self.start, []
-        for byte in data:
-            step = state.get(byte) or self._grow(state, byte)
-            state = step[0]
-            if step[1]:
-                out += step[1]
-        out += state.tail
+        ranks, begun, edges, width = self.ranks, self.begun, self.edges, self.start + 1
+        n, at, state = len(data), 0, self.start
+        out: list[int] = []
+        ways: list[list[tuple[int, int]]] = []  # at each token of ``out``, the shorter ones left to try
+        closed = set()  # places from which no edges lead to the end
+        options = None
+        while at < n:
+            if options is None:
+                options = []
+                for end in range(at + 1, n + 1):
+                    seen = data[at:end]
+                    if seen in ranks:
+                        options.append((end, ranks[seen]))
+                    if seen not in begun:
+                        break
+            while options:
+                end, token = options.pop()
+                if end in closed:
+                    continue
+                key = state * width + token
+                known = edges.get(key)
+                if known or known is None and self._edge(key, state, token):
+                    out.append(token)
+                    ways.append(options)
+                    at, state, options = end, token, None
+                    break
+            else:
+                closed.add(at)
+                at -= len(self.bytes_of[out.pop()])
+                options = ways.pop()
+                state = out[-1] if out else self.start
         return out
 
 
-class Words(dict):
-    """Packed ids of words that follow a space, encoded when first met and dropped together when there are too many."""
+class Known(dict):
+    """Packed ids by string, encoded when first met and dropped together when there are too many."""
 
-    def __init__(self, encode_part):
+    def __init__(self, encode):
         super().__init__()
-        self.encode_part = encode_part
+        self.encode = encode
 
-    def __missing__(self, word: str) -> bytes:
-        if not word or word[-1].isspace():
-            raise ValueError("white space before a space belongs to one part with it")
+    def __missing__(self, text: str) -> bytes:
+        packed = self.encode(text)
         if len(self) >= MAX_WORDS:
             self.clear()
-        packed = self[word] = self.encode_part(" " + word)
+        self[text] = packed
         return packed
 
 
@@ -142,13 +121,21 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int]):
         self.transducer = Transducer(ranks)
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.words = Words(self._parts)
+        self.parts = Known(lambda part: array("I", self.transducer.encode(part.encode())).tobytes())
+        self.words = Known(self._word)
+
+    def _word(self, word: str) -> bytes:
+        """Ids of a word that follows a space."""
+        if word.isalpha():
+            return self.parts[" " + word]
+        if not word or word[-1].isspace():
+            raise ValueError("white space before a space belongs to one part with it")
+        if word[-1] in ".,:;!?" and word[:-1].isalpha():
+            return self.parts[" " + word[:-1]] + self.parts[word[-1]]
+        return self._parts(" " + word)
 
     def _parts(self, text: str) -> bytes:
-        ids: list[int] = []
-        for part in self.split(text):
-            ids += self.transducer.encode(part.encode())
-        return np.array(ids, "<u4").tobytes()
+        return b"".join(map(self.parts.__getitem__, self.split(text)))
 
     def encode(self, text: str) -> bytes:
         """A part always begins at a space that follows a word, so words are looked up one by one; other texts are split whole."""

@@ -40,8 +40,8 @@ def test_ids_equal_the_library(ranks, library):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode_ordinary(text), repr(text)
 
 
-def test_dropped_states_change_nothing(ranks, library):
-    small = op.Transducer(ranks, max_states=50)
+def test_dropped_edges_change_nothing(ranks, library):
+    small = op.Transducer(ranks, max_edges=50)
     for text in made_up_texts(2)[:200]:
         for part in small_parts(text):
             assert small.encode(part.encode()) == library.encode_ordinary(part)
