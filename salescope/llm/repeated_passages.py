@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from salescope.llm.hashing import running_sums, stretch_hashes
 from salescope.llm.support import blocks, bucket_count, read_input, stored, text_bytes
@@ -261,11 +262,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
 
     Texts are compared as UTF-8 bytes; null counts as empty; matches never cross
     documents, and overlapping matches count. Returns ``doc_id, n_bytes, spans``
-    (sorted, disjoint ``start, end``) and ``kept`` (the remaining bytes), one row
-    for each row of ``docs``. ``doc_id`` must be unique; rows without one keep
-    their text. Other columns are ignored.
+    (sorted, disjoint ``start, end``), ``kept`` (the remaining bytes) and
+    ``other`` (all other columns of ``docs`` as a struct), one row for each row
+    of ``docs``. Rows that repeat an id count as one document if their texts are
+    equal, and must not differ; rows without an id keep their text.
     """
-    texts = docs.select("doc_id", text_bytes().alias("text"))
+    other = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
+    texts = docs.select("doc_id", text_bytes().alias("text"), F.struct(*other, F.lit(None).cast("boolean").alias("_")).alias("other"))
     spans = repeated_spans(texts, length, gram).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -278,9 +281,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
                 sizes.append(len(text))
                 gone.append([{"start": a, "end": b} for a, b in runs])
                 kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])) if runs else text)
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_bytes": pa.array(sizes, pa.int64()), "spans": pa.array(gone, kind), "kept": pa.array(kept, pa.binary())})
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_bytes": pa.array(sizes, pa.int64()), "spans": pa.array(gone, kind), "kept": pa.array(kept, pa.binary()), "other": batch.column("other")})
 
-    return texts.join(spans, "doc_id", "left").mapInArrow(remove, "doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary")
+    schema = StructType.fromDDL("doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary").add(texts.schema["other"])
+    return texts.join(spans, "doc_id", "left").mapInArrow(remove, schema)
 
 
 def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
