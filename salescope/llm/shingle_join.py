@@ -171,7 +171,7 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[
     return out
 
 
-def compare_groups(percent: int):
+def compare_groups(words: int, percent: int):
     """Compare the whole sets of each group; a partition holds its groups' rows together."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,18 +182,31 @@ def compare_groups(percent: int):
             return pa.RecordBatch.from_pydict({"a": pa.array([x[0] for x in found], pa.int64()), "b": pa.array([x[1] for x in found], pa.int64())})
 
         for batch in batches:
-            for key, doc, data in zip(batch.column("group").to_pylist(), batch.column("doc_id").to_pylist(), batch.column("shingles").to_pylist()):
-                if key != held:
+            keys, docs = batch.column("group").to_pylist(), batch.column("doc_id").to_pylist()
+            for row, shingles in _sets(batch, words):
+                if keys[row] != held:
                     if len(ids) > 1:
                         yield links()
-                    held, ids, sets = key, [], []
-                ids.append(doc)
-                sets.append(np.frombuffer(data, "<u8"))
+                    held, ids, sets = keys[row], [], []
+                ids.append(docs[row])
+                sets.append(shingles)
         yield links()
 
     return run
 
 
+def without_inner_groups(met: DataFrame) -> DataFrame:
+    """Leave out groups whose members all meet in the group of a smaller leader too.
+
+    ``met`` has ``doc_id`` and ``leader``. The group to compare with is that of
+    the smallest leader which the group's own leader has met.
+    """
+    outer = met.groupBy(F.col("doc_id").alias("leader")).agg(F.min("leader").alias("outer")).where("outer < leader")
+    also = met.select("doc_id", F.col("leader").alias("outer"), F.lit(1).alias("also"))
+    inner = met.join(outer, "leader").join(also, ["doc_id", "outer"], "left").groupBy("leader").agg(F.count("*").alias("n"), F.count("also").alias("there")).where("n = there")
+    return met.join(inner, "leader", "left_anti")
+
+
 def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Group documents whose sets of ``words``-word shingles have a Jaccard similarity of ``percent`` / 100 or more.
 
@@ -237,6 +250,7 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, group_rows:
         .distinct(),
         "shingle-meetings",
     )
+    met = without_inner_groups(met)
     # Groups above the limit are cut into blocks; every two blocks meet in one smaller group.
     large = met.groupBy("leader").agg(F.count("*").alias("n")).where(F.col("n") > group_rows).select("leader", F.ceil(F.col("n") / group_rows).cast("int").alias("parts"))
     groups = (
@@ -247,20 +261,13 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, group_rows:
         .groupBy("doc_id")
         .agg(F.collect_set("group").alias("groups"))
     )
-
-    def whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, groups_of = batch.column("doc_id").to_pylist(), batch.column("groups").to_pylist()
-            for row, shingles in _sets(batch, words):
-                n, data = len(groups_of[row]), shingles.tobytes()
-                yield pa.RecordBatch.from_pydict({"group": pa.array(groups_of[row], pa.int64()), "doc_id": pa.array([ids[row]] * n, pa.int64()), "shingles": pa.array([data] * n, pa.binary())})
-
+    # Texts travel better than their sets: they compress, and hashing them again is cheap.
     links = (
         texts.join(groups, "doc_id")
-        .mapInArrow(whole_sets, "group long, doc_id long, shingles binary")
+        .select(F.explode("groups").alias("group"), "doc_id", "text")
         .repartition("group")
         .sortWithinPartitions("group")
-        .mapInArrow(compare_groups(percent), "a long, b long")
+        .mapInArrow(compare_groups(words, percent), "a long, b long")
     )
     twins = described.where("twin <> doc_id").select(F.col("doc_id").alias("a"), F.col("twin").alias("b"))
     components = connected_components(links.unionByName(twins)).withColumnRenamed("id", "doc_id")
