@@ -14,7 +14,8 @@ import base64
 import hashlib
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -101,51 +102,63 @@ class Transducer:
 
 
 class Known(dict):
-    """Packed ids by string, encoded when first met and dropped together when there are too many."""
+    """Results by string, worked out when first met and dropped together when there are too many."""
 
-    def __init__(self, encode):
+    def __init__(self, work_out):
         super().__init__()
-        self.encode = encode
+        self.work_out = work_out
 
-    def __missing__(self, text: str) -> bytes:
-        packed = self.encode(text)
+    def __missing__(self, text: str):
+        result = self.work_out(text)
         if len(self) >= MAX_WORDS:
             self.clear()
-        self[text] = packed
-        return packed
+        self[text] = result
+        return result
 
 
-class Encoder:
-    """Encodes whole texts to ids, packed as little-endian 32-bit integers."""
+class PartEncoder:
+    """Splits a text into parts and encodes each by a transducer."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.transducer = Transducer(ranks)
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.parts = Known(lambda part: array("I", self.transducer.encode(part.encode())).tobytes())
+        self.parts = Known(lambda part: self.transducer.encode(part.encode()))
+
+    def __call__(self, text: str) -> list[int]:
+        if text[1:].isalpha():
+            return self.parts[text] if text[0] == " " or text[0].isalpha() else self._whole(text)
+        return self._whole(text)
+
+    def _whole(self, text: str) -> list[int]:
+        return list(chain.from_iterable(map(self.parts.__getitem__, self.split(text))))
+
+
+class Encoder:
+    """Encodes whole texts to ids, packed as little-endian 32-bit integers.
+
+    ``encode_text`` gives a text's ids; it is asked once for each word that is
+    still known.
+    """
+
+    def __init__(self, encode_text: Callable[[str], list[int]]):
+        self.encode_text = encode_text
         self.words = Known(self._word)
 
     def _word(self, word: str) -> bytes:
         """Ids of a word that follows a space."""
-        if word.isalpha():
-            return self.parts[" " + word]
         if not word or word[-1].isspace():
             raise ValueError("white space before a space belongs to one part with it")
-        if word[-1] in ".,:;!?" and word[:-1].isalpha():
-            return self.parts[" " + word[:-1]] + self.parts[word[-1]]
-        return self._parts(" " + word)
-
-    def _parts(self, text: str) -> bytes:
-        return b"".join(map(self.parts.__getitem__, self.split(text)))
+        return array("I", self.encode_text(" " + word)).tobytes()
 
     def encode(self, text: str) -> bytes:
-        """A part always begins at a space that follows a word, so words are looked up one by one; other texts are split whole."""
+        """A part always begins at a space that follows a word, so words are looked up one by one; other texts are encoded whole."""
         first, *rest = text.split(" ")
         if first and not first[-1].isspace():
             try:
-                return self._parts(first) + b"".join(map(self.words.__getitem__, rest))
+                return array("I", self.encode_text(first)).tobytes() + b"".join(map(self.words.__getitem__, rest))
             except ValueError:
                 pass
-        return self._parts(text)
+        return array("I", self.encode_text(text)).tobytes()
 
 
 class Utf8Stream:
@@ -191,16 +204,16 @@ class Utf8Stream:
         return out
 
 
-def task_encoder(ranks: dict[bytes, int]) -> Encoder:
-    """The worker process's encoder for this vocabulary; later tasks find it with its states built."""
-    key = hashlib.sha256(repr(sorted(ranks.items())[:1000]).encode() + str(len(ranks)).encode()).digest()
+def task_encoder(name: str, ranks: dict[bytes, int], encode_text: Callable[[dict[bytes, int]], Callable[[str], list[int]]]) -> Encoder:
+    """The worker process's encoder; later tasks with the same vocabulary find its words known."""
+    key = (name, len(ranks), hash(frozenset(ranks.items())))
     if key not in _encoders:
         _encoders.clear()
-        _encoders[key] = Encoder(ranks)
+        _encoders[key] = Encoder(encode_text(ranks))
     return _encoders[key]
 
 
-_encoders: dict[bytes, Encoder] = {}
+_encoders: dict[tuple, Encoder] = {}
 
 
 def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -214,8 +227,8 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(load_ranks(ranks_path))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = task_encoder(shared.value)
-        token = encoder.transducer.bytes_of.__getitem__
+        encoder = task_encoder("transducer", shared.value, PartEncoder)
+        token = encoder.encode_text.transducer.bytes_of.__getitem__
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from salescope.llm.byte_bpe import SPLIT_PATTERN, load_ranks, task_encoder
 from salescope.llm.support import read_input, stored, text_bytes
 
 SEQUENCE = 1024
@@ -138,13 +139,18 @@ def pack_documents(docs: DataFrame, encoder: Callable[[], Callable[[str], bytes]
     return pack_pieces(stored(cut_documents(docs, encoder, size), "token-pieces"), size)
 
 
+def library_encoder(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
+    """The tokenizer library's encoder, which reads special tokens as ordinary text."""
+    import tiktoken
+
+    return tiktoken.Encoding("documents", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+
+
 def vocabulary_encoder(docs: DataFrame, tokenizer_dir: str | None = None) -> Callable[[], Callable[[str], bytes]]:
     """An encoder for :func:`cut_documents` from the byte-level vocabulary in ``tokenizer_dir``."""
-    from salescope.llm.byte_bpe import load_ranks, task_encoder
-
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     shared = docs.sparkSession.sparkContext.broadcast(load_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken")))
-    return lambda: task_encoder(shared.value).encode
+    return lambda: task_encoder("library", shared.value, library_encoder).encode
 
 
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:

@@ -35,7 +35,7 @@ def made_up_texts(seed):
 
 
 def test_ids_equal_the_library(ranks, library):
-    encoder = op.Encoder(ranks)
+    encoder = op.Encoder(op.PartEncoder(ranks))
     for text in [*ODD, *made_up_texts(1)]:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode_ordinary(text), repr(text)
 
