@@ -30,6 +30,8 @@ FREQUENT_SHARE = 0.001
 SCAN_COST = 4
 #: Documents compared in one group; larger groups are cut into blocks and compared block by block.
 GROUP_ROWS = 20_000
+#: Counters in a set's sketch, by which most unlike sets are told apart without their texts.
+SKETCH = 256
 POSTING = np.dtype([("key", "<u8"), ("doc", "<i8"), ("size", "<i4")])
 
 
@@ -171,6 +173,66 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[
     return out
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """How many of the shingles fall on each counter (255: that many or more)."""
+    return np.minimum(np.bincount((shingles >> np.uint64(56)).astype(np.int64), minlength=SKETCH), 255).astype(np.uint8).tobytes()
+
+
+def split_groups(percent: int):
+    """Cut groups into those documents that may link, directly or by others; the rest are left out.
+
+    Two sets share at most the sum of the smaller of their counters, so no link
+    is lost. A full counter says nothing, and counts as the other set's.
+    """
+
+    def split(ids: np.ndarray, sizes: np.ndarray, counters: np.ndarray) -> Iterator[tuple[int, int]]:
+        left = np.argsort(ids, kind="stable")
+        while len(left) > 1:
+            root, front, left = ids[left[0]], [left[0]], left[1:]
+            members = [root]
+            while front and len(left):
+                at = front.pop()
+                both = np.minimum(counters[left], counters[at])
+                most = both.sum(axis=1, dtype=np.int64)
+                if (full := counters[at] == 255).any():
+                    most = np.where((both[:, full] == 255).any(axis=1), np.minimum(sizes[left], sizes[at]), most)
+                near = 100 * most >= percent * (sizes[left] + sizes[at] - most)
+                front.extend(left[near])
+                members.extend(ids[left[near]])
+                left = left[~near]
+            if len(members) > 1:
+                yield from ((int(m), int(root)) for m in members)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, rows = None, []
+
+        def flush() -> pa.RecordBatch:
+            found = list(split(np.array([r[0] for r in rows]), np.array([r[1] for r in rows]), np.frombuffer(b"".join(r[2] for r in rows), np.uint8).reshape(-1, SKETCH))) if len(rows) > 1 else []
+            return pa.RecordBatch.from_pydict({"doc_id": pa.array([f[0] for f in found], pa.int64()), "leader": pa.array([f[1] for f in found], pa.int64())})
+
+        for batch in batches:
+            for group, *row in zip(*(batch.column(c).to_pylist() for c in ("group", "doc_id", "n_shingles", "sketch"))):
+                if group != held:
+                    if len(rows) > 1:
+                        yield flush()
+                    held, rows = group, []
+                rows.append(row)
+        yield flush()
+
+    return run
+
+
+def in_blocks(met: DataFrame, group_rows: int) -> DataFrame:
+    """Name the ``group`` of each (doc_id, leader). Groups above the limit are cut into blocks; every two blocks meet in one smaller group."""
+    large = met.groupBy("leader").agg(F.count("*").alias("n")).where(F.col("n") > group_rows).select("leader", F.ceil(F.col("n") / group_rows).cast("int").alias("parts"))
+    return (
+        met.join(large, "leader", "left")
+        .withColumn("part", F.when(F.col("parts").isNotNull(), F.pmod(F.xxhash64("doc_id"), "parts")).cast("int"))
+        .withColumn("other", F.explode(F.when(F.col("parts").isNull(), F.array(F.lit(None).cast("int"))).otherwise(F.sequence(F.lit(0), F.col("parts") - 1))))
+        .select("doc_id", F.xxhash64("leader", F.least("part", "other"), F.greatest("part", "other")).alias("group"))
+    )
+
+
 def compare_groups(words: int, percent: int):
     """Compare the whole sets of each group; a partition holds its groups' rows together."""
 
@@ -228,7 +290,7 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, group_rows:
         seen: dict[bytes, int] = {}
         for batch in batches:
             ids = batch.column("doc_id").to_pylist()
-            sizes, twins, keys = [], [], []
+            sizes, twins, keys, sketches = [], [], [], []
             for row, shingles in _sets(batch, words):
                 mark = hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
                 lone = not len(shingles) or ids[row] is None
@@ -237,11 +299,18 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, group_rows:
                 sizes.append(len(shingles))
                 twins.append(twin)
                 keys.append(join_keys(shingles, frequent.value, percent, light).tobytes() if new else b"")
+                sketches.append(sketch(shingles) if new else b"")
             yield pa.RecordBatch.from_pydict(
-                {"doc_id": batch.column("doc_id"), "n_shingles": pa.array(sizes, pa.int64()), "twin": pa.array(twins, pa.int64()), "keys": pa.array(keys, pa.binary())}
+                {
+                    "doc_id": batch.column("doc_id"),
+                    "n_shingles": pa.array(sizes, pa.int64()),
+                    "twin": pa.array(twins, pa.int64()),
+                    "keys": pa.array(keys, pa.binary()),
+                    "sketch": pa.array(sketches, pa.binary()),
+                }
             )
 
-    described = stored(texts.mapInArrow(describe, "doc_id long, n_shingles long, twin long, keys binary"), "shingle-keys")
+    described = stored(texts.mapInArrow(describe, "doc_id long, n_shingles long, twin long, keys binary, sketch binary"), "shingle-keys")
     met = stored(
         described.select("doc_id", "n_shingles", "keys")
         .mapInArrow(pack_postings(bucket_count(spark)), "bucket int, rows binary")
@@ -250,17 +319,17 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, group_rows:
         .distinct(),
         "shingle-meetings",
     )
-    met = without_inner_groups(met)
-    # Groups above the limit are cut into blocks; every two blocks meet in one smaller group.
-    large = met.groupBy("leader").agg(F.count("*").alias("n")).where(F.col("n") > group_rows).select("leader", F.ceil(F.col("n") / group_rows).cast("int").alias("parts"))
-    groups = (
-        met.join(large, "leader", "left")
-        .withColumn("part", F.when(F.col("parts").isNotNull(), F.pmod(F.xxhash64("doc_id"), "parts")).cast("int"))
-        .withColumn("other", F.explode(F.when(F.col("parts").isNull(), F.array(F.lit(None).cast("int"))).otherwise(F.sequence(F.lit(0), F.col("parts") - 1))))
-        .select("doc_id", F.xxhash64("leader", F.least("part", "other"), F.greatest("part", "other")).alias("group"))
-        .groupBy("doc_id")
-        .agg(F.collect_set("group").alias("groups"))
+    sketches = described.where(F.octet_length("keys") > 0).select("doc_id", "n_shingles", "sketch")
+    likely = stored(
+        in_blocks(met, group_rows)
+        .join(sketches, "doc_id")
+        .repartition("group")
+        .sortWithinPartitions("group")
+        .mapInArrow(split_groups(percent), "doc_id long, leader long")
+        .distinct(),
+        "shingle-groups",
     )
+    groups = in_blocks(without_inner_groups(likely), group_rows).groupBy("doc_id").agg(F.collect_set("group").alias("groups"))
     # Texts travel better than their sets: they compress, and hashing them again is cheap.
     links = (
         texts.join(groups, "doc_id")
