@@ -331,8 +331,9 @@ def link_similar(docs: DataFrame, words: int = 5, percent: int = 80, group_rows:
     )
     groups = in_blocks(without_inner_groups(likely), group_rows).groupBy("doc_id").agg(F.collect_set("group").alias("groups"))
     # Texts travel better than their sets: they compress, and hashing them again is cheap.
+    # The groups grow with the corpus, so this join is planned as a shuffle at every size.
     links = (
-        texts.join(groups, "doc_id")
+        texts.join(groups.hint("merge"), "doc_id")
         .select(F.explode("groups").alias("group"), "doc_id", "text")
         .repartition("group")
         .sortWithinPartitions("group")
