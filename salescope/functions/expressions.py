@@ -49,7 +49,7 @@ def _ensure_half_up_ratio() -> None:
 
 
 def round_ratio(num: Column | str, den: Column | str, scale: int, dtype: str | None = None, inline: bool = False) -> Column:
-    """Exact ``round(num / den, scale)``, half up (away from zero); null when den is 0 or null.
+    """Exact ``round(num / den, scale)``, half up (away from zero); null when den is 0 or null, or the result does not fit ``dtype``.
 
     ``num`` and ``den`` are integers or decimals with at most 6 fraction digits.
     The rounded quotient is ``(2·|num|·10^scale + |den|) div (2·|den|)``, which
@@ -65,7 +65,7 @@ def round_ratio(num: Column | str, den: Column | str, scale: int, dtype: str | N
     out = F.call_function(
         "salescope_half_up_ratio", col(num).cast("decimal(38,6)"), col(den).cast("decimal(38,6)"), F.lit(scale)
     )
-    return out.cast(dtype) if dtype else out
+    return out.try_cast(dtype) if dtype else out
 
 
 def _round_ratio_inline(num: Column | str, den: Column | str, scale: int, dtype: str | None) -> Column:
@@ -77,12 +77,12 @@ def _round_ratio_inline(num: Column | str, den: Column | str, scale: int, dtype:
     signed = F.when((n < 0) != (d < 0), -quotient).otherwise(quotient)
     value = signed.cast("decimal(38,0)") / F.lit(10**scale).cast("decimal(20,0)")
     out = F.when(d.isNull() | (d == 0) | n.isNull(), F.lit(None)).otherwise(value)
-    return out.cast(dtype) if dtype else out
+    return out.try_cast(dtype) if dtype else out
 
 
 def round_ratio_or_zero(num: Column | str, den: Column | str, scale: int, dtype: str) -> Column:
     """``round_ratio`` when ``den > 0``, else 0 (the report convention for rates)."""
-    return F.when(col(den) > 0, round_ratio(num, den, scale)).otherwise(F.lit(0)).cast(dtype)
+    return F.when(col(den) > 0, round_ratio(num, den, scale)).otherwise(F.lit(0)).try_cast(dtype)
 
 
 def pct_change(cur: Column | str, prev: Column | str) -> Column:
@@ -101,8 +101,8 @@ def rounded_pct_change(cur: Column | str, prev: Column | str, scale: int, dtype:
     c, p = col(cur), col(prev)
     value = round_ratio((c - p) * F.lit(100), p, scale)
     if zero_base == "zero":
-        return F.when(p > 0, value).otherwise(F.lit(0)).cast(dtype)
-    return F.when(p.isNull() | (p == 0), F.lit(None)).otherwise(value).cast(dtype)
+        return F.when(p > 0, value).otherwise(F.lit(0)).try_cast(dtype)
+    return F.when(p.isNull() | (p == 0), F.lit(None)).otherwise(value).try_cast(dtype)
 
 
 def safe_div(num: Column | str, den: Column | str, default: float | None = 0.0) -> Column:

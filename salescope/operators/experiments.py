@@ -112,7 +112,7 @@ def ab_lift(ab: DataFrame) -> DataFrame:
 def ab_sample_size(ab: DataFrame, mde: float = 0.15, min_days: int = 14) -> DataFrame:
     """Visitors per arm needed to detect a relative lift of ``mde`` (two-sided 5%, 80% power)."""
     agg = _pooled(ab)
-    p = F.col("conv_a") / F.col("visitors_a")
+    p = F.try_divide(F.col("conv_a"), F.col("visitors_a"))
     q = p * (1 + mde)
     m = (p + q) / 2
     n = F.pow(F.lit(Z95) * F.sqrt(2 * m * (1 - m)) + F.lit(Z_POWER) * F.sqrt(p * (1 - p) + q * (1 - q)), 2) / F.pow(q - p, 2)

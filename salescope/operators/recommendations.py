@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from salescope.functions.expressions import as_date
 from salescope.functions.sqltext import CURRENT_SALES
 from salescope.operators.patterns import weekday_pattern
+from salescope.operators.ranking import rank_desc
 
 
 @dataclass(frozen=True)
@@ -100,17 +101,17 @@ def action_evidence(
     start: str | dt.date = DEFAULT_START,
     end: str | dt.date = DEFAULT_END,
     roles: ChannelRoles = ChannelRoles(),
-    limit: int = 8,
 ) -> DataFrame:
     """Dashboard action cards with their supporting figures.
 
-    Rows are (brand, action, target, metric, value): the marketplace push
+    Rows are (brand, action, target, metric, value): the marketplace push,
+    where it is the brand's top channel with over 35% of its revenue,
     with its ROAS rank among all units, mean stored conversion rate, CPC and
     expected monthly gain; the best order weekday with its order share and
     weekly revenue run rate; own-store growth with its revenue share and
     mean orders; and a trend action where search and revenue correlate
     (r > 0.5, p < 0.05, sources pooled) with the brand's momentum. ROAS here
-    is over all rows. The first ``limit`` cards by (brand, action) are kept.
+    is over all rows. Run rates are per week over all of the brand's days.
     """
     lo, hi = as_date(start), as_date(end)
     rows = sales.filter(F.col("sale_date").between(F.lit(lo), F.lit(hi)))
@@ -125,13 +126,13 @@ def action_evidence(
     )
     units = units.withColumn("roas", F.when(F.col("spend") > 0, F.col("revenue").cast("double") / F.col("spend").cast("double")))
     units = units.withColumn("cpc", F.when(F.col("visitors") > 0, F.col("spend").cast("double") / F.col("visitors")))
-    roas_rank = units.filter(F.col("roas").isNotNull()).select(
-        "brand", "channel", F.rank().over(_global_desc("roas")).alias("roas_position")
+    units = rank_desc(units, "roas", out="roas_position")
+    brand_rev = units.groupBy("brand").agg(
+        F.sum("revenue").alias("brand_revenue"), F.min(F.struct((-F.col("revenue")).alias("k"), "channel")).alias("top")
     )
-    units = units.join(roas_rank, ["brand", "channel"], "left")
-    brand_rev = units.groupBy("brand").agg(F.sum("revenue").alias("brand_revenue"))
     units = units.join(brand_rev, "brand")
-    market = units.filter((F.col("channel") == roles.marketplace) & (F.col("roas") > 5))
+    market = units.filter((F.col("channel") == roles.marketplace) & (F.col("roas") > 5) & (F.col("top.channel") == roles.marketplace))
+    market = market.filter((F.col("brand_revenue") > 0) & (F.col("revenue") * 100 > F.col("brand_revenue") * 35))
     market_cards = market.select(
         "brand",
         F.lit("marketplace_push").alias("action"),
@@ -169,7 +170,8 @@ def action_evidence(
         F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"), F.count_distinct("sale_date").alias("days")
     )
     best = wd.groupBy("brand").agg(
-        F.min(F.struct((-F.col("orders")).alias("k"), "weekday", "orders", "revenue", "days")).alias("b"),
+        F.min(F.struct((-F.col("orders")).alias("k"), "weekday", "orders", "revenue")).alias("b"),
+        F.sum("days").alias("all_days"),
         F.sum("orders").alias("all_orders"),
     )
     best = best.filter(F.col("b.weekday") <= 4)
@@ -182,8 +184,8 @@ def action_evidence(
                 F.array(F.lit("order_share"), F.lit("weekly_revenue"), F.lit("weekly_orders")),
                 F.array(
                     F.when(F.col("all_orders") > 0, F.lit(100.0) * F.col("b.orders") / F.col("all_orders")),
-                    F.col("b.revenue").cast("double") / F.col("b.days") * 7,
-                    F.col("b.orders").cast("double") / F.col("b.days") * 7,
+                    F.col("b.revenue").cast("double") / F.col("all_days") * 7,
+                    F.col("b.orders").cast("double") / F.col("all_days") * 7,
                 ),
             )
         ).alias("metric", "value"),
@@ -195,16 +197,7 @@ def action_evidence(
         F.coalesce(F.col("momentum"), F.lit("unknown")).alias("target"),
         F.explode(F.map_from_arrays(F.array(F.lit("r"), F.lit("p")), F.array(F.col("r"), F.col("p")))).alias("metric", "value"),
     )
-    cards = market_cards.unionByName(own_cards).unionByName(weekday_cards).unionByName(trend_cards)
-    first = cards.select("brand", "action").distinct().orderBy("brand", "action").limit(limit)
-    return cards.join(first, ["brand", "action"], "left_semi")
-
-
-def _global_desc(c: str):
-    from pyspark.sql.window import Window
-
-    # one row per (brand, channel) unit: a bounded list ranked in one task
-    return Window.orderBy(F.col(c).desc())
+    return market_cards.unionByName(own_cards).unionByName(weekday_cards).unionByName(trend_cards)
 
 
 def trend_pooled_correlation(pairs: DataFrame) -> DataFrame:

@@ -36,8 +36,8 @@ def daily_trend(trends: DataFrame, by_source: bool) -> DataFrame:
     """Mean current trend value per (brand[, source], date), nulls ignored."""
     keys = ["brand", "source", "trend_date"] if by_source else ["brand", "trend_date"]
     rows = trends.filter(F.col("trend_value").isNotNull())
-    # the mean is taken in decimal, so equal days stay exactly equal (rank ties do not depend on summation order)
-    return rows.groupBy(*keys).agg(F.avg("trend_value").cast("double").alias("x")).withColumnRenamed("trend_date", "date")
+    # the sum is exact, so equal means are equal doubles (rank ties do not depend on summation order)
+    return rows.groupBy(*keys).agg((F.sum("trend_value").cast("double") / F.count("trend_value")).alias("x")).withColumnRenamed("trend_date", "date")
 
 
 def daily_revenue(sales: DataFrame) -> DataFrame:

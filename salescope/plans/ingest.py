@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salescope.operators import competitors, quality
 from salescope.plans import loaders
-from salescope.plans.sinks import job_output, write_partitioned, write_table
+from salescope.plans.sinks import job_output, write_table, write_whole
 from salescope.sources import listings as src
 from salescope.sources import trend_payloads as tp
 from salescope.sources.tables import read_table
@@ -34,13 +34,14 @@ def trend_collect_job(spark: SparkSession, base: str, out: str | None = None) ->
     """Merge the flattened trend responses into the trend table on its five-column key.
 
     The merged table is written partitioned by trend_date to ``out`` (by
-    default a folder in the shared working folder), with dynamic overwrite so
-    a rerun replaces the same partitions, and read back.
+    default a folder in the shared working folder) and read back. How many
+    results were parsed, matched and dropped is written beside it.
     """
     merged = tp.merge_trends(read_table(spark, base, "search_trends"), flatten_trends(spark, base))
     out = out or job_output(spark, "trend_collect_job", base)
     merged = merged.checkpoint(eager=True)
-    write_partitioned(merged, out, "trend_date")
+    write_whole(merged, out, "trend_date")
+    write_table(trend_collect_counts(spark, base), f"{out.rstrip('/')}_counts")
     return spark.read.schema(merged.schema).parquet(out).select(*merged.columns)
 
 
@@ -78,7 +79,7 @@ def listing_collect_job(spark: SparkSession, base: str, out: str | None = None,
     )
     merged = quality.upsert_listings(loaders.raw_listings(spark, base), new).checkpoint(eager=True)
     out = out or job_output(spark, "listing_collect_job", base)
-    write_partitioned(merged, out, "crawl_date")
+    write_whole(merged, out, "crawl_date")
     write_table(load_audit(spark, base, top_n), f"{out.rstrip('/')}_audit")
     return spark.read.schema(merged.schema).parquet(out).select(*merged.columns)
 
@@ -88,5 +89,5 @@ def sales_constraint_violations(spark: SparkSession, base: str, quarantine_out:
     counts, quarantine = quality.sales_constraint_violations(
         read_table(spark, base, "brand_daily_sales"), read_table(spark, base, "product_daily_sales"), read_table(spark, base, "products")
     )
-    write_partitioned(quarantine, quarantine_out or job_output(spark, "sales_quarantine", base), "table_name", "rule")
+    write_whole(quarantine, quarantine_out or job_output(spark, "sales_quarantine", base), "table_name", "rule")
     return counts

@@ -16,7 +16,7 @@ from salescope.functions import formatting as fmt
 from salescope.functions.expressions import as_date
 from salescope.operators import competitors, kpis, products
 from salescope.plans import loaders
-from salescope.plans.sinks import job_output, write_partitioned
+from salescope.plans.sinks import job_output, write_report
 
 DEFAULT_AS_OF = kpis.DEFAULT_AS_OF
 
@@ -86,16 +86,10 @@ def daily_report_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF,
     listings = loaders.listings(spark, base)
     overrides = loaders.alert_overrides(spark, base)
     root = (out or job_output(spark, "daily_report_job", base)).rstrip("/")
-    day = F.lit(d)
     kpi_alerts = kpis.kpi_alerts(kpis.brand_wow(sales, d), overrides)
     comp_alerts = competitors.competitor_alerts(competitors.competitor_changes(listings, d))
-    write_partitioned(kpi_alerts.withColumn("as_of", day), f"{root}/kpi_alerts", "as_of")
-    write_partitioned(comp_alerts.withColumn("as_of", day), f"{root}/competitor_alerts", "as_of")
-    # explicit schemas: a day without alerts leaves no data files to infer from
-    kpi_schema = kpi_alerts.withColumn("as_of", day).schema
-    comp_schema = comp_alerts.withColumn("as_of", day).schema
-    written_kpi = spark.read.schema(kpi_schema).parquet(f"{root}/kpi_alerts").filter(F.col("as_of") == day)
-    written_comp = spark.read.schema(comp_schema).parquet(f"{root}/competitor_alerts").filter(F.col("as_of") == day)
+    written_kpi = write_report(kpi_alerts, f"{root}/kpi_alerts", as_of=d)
+    written_comp = write_report(comp_alerts, f"{root}/competitor_alerts", as_of=d)
     digest, _, _ = daily_digest(
         sales,
         loaders.product_sales(spark, base),
@@ -106,26 +100,22 @@ def daily_report_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF,
         kpi_alerts=written_kpi,
         comp_alerts=written_comp,
     )
-    write_partitioned(digest, f"{root}/digest", "as_of")
-    return spark.read.parquet(f"{root}/digest").filter(F.col("as_of") == day).select(*digest.columns)
+    written = write_report(digest.drop("as_of"), f"{root}/digest", as_of=d)
+    return written.withColumn("as_of", F.lit(d)).select(*digest.columns)
 
 
 def weekly_report_job(spark: SparkSession, base: str, end: str = kpis.DEFAULT_DAY, out: str | None = None) -> DataFrame:
     """This week against the week before per brand, written keyed by end date (reruns replace)."""
     report = kpis.weekly_summary(loaders.sales(spark, base), end)
     out = out or job_output(spark, "weekly_report_job", base)
-    write_partitioned(report.withColumn("end_date", F.lit(as_date(end))), out, "end_date")
-    return spark.read.parquet(out).filter(F.col("end_date") == F.lit(as_date(end))).select(*report.columns)
+    return write_report(report, out, end_date=as_date(end))
 
 
 def monthly_report_job(spark: SparkSession, base: str, year: int = 2026, month: int = 1, out: str | None = None) -> DataFrame:
     """One calendar month against the previous one per brand, written keyed by year and month (reruns replace)."""
     report = kpis.monthly_summary(loaders.sales(spark, base), year, month)
     out = out or job_output(spark, "monthly_report_job", base)
-    keyed = report.withColumns({"year": F.lit(year), "month": F.lit(month)})
-    write_partitioned(keyed, out, "year", "month")
-    stored = spark.read.parquet(out)
-    return stored.filter((F.col("year") == year) & (F.col("month") == month)).select(*report.columns)
+    return write_report(report, out, year=year, month=month)
 
 
 def _numbered(lines: DataFrame, order: list) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salescope.operators import current, kpis, patterns, products
 from salescope.plans import loaders
-from salescope.plans.sinks import job_output, write_partitioned
+from salescope.plans.sinks import job_output, write_whole
 from salescope.sources.tables import read_table
 
 
@@ -18,7 +18,7 @@ def latest_brand_sales(spark: SparkSession, base: str, out: str | None = None) -
     """Current version of every sales key, written partitioned by sale_date (to ``out`` or the job's default folder)."""
     result = current.latest_brand_sales(read_table(spark, base, "brand_daily_sales"))
     out = out or job_output(spark, "latest_brand_sales", base)
-    write_partitioned(result, out, "sale_date")
+    write_whole(result, out, "sale_date")
     return spark.read.schema(result.schema).parquet(out).select(*result.columns)
 
 
@@ -30,6 +30,16 @@ def brand_kpis(spark: SparkSession, base: str, as_of: str = kpis.DEFAULT_AS_OF)
     return kpis.brand_kpis(loaders.sales(spark, base), as_of)
 
 
+def brand_kpis_last_week(spark: SparkSession, base: str, as_of: str = kpis.DEFAULT_AS_OF) -> DataFrame:
+    """KPIs of the comparison day, which the daily report sets beside yesterday's."""
+    return kpis.brand_kpis_last_week(loaders.sales(spark, base), as_of)
+
+
+def channel_breakdown(spark: SparkSession, base: str, start: str = "2026-01-14", end: str = kpis.DEFAULT_DAY) -> DataFrame:
+    """Each brand's channels with revenue, orders and share over a period, largest first."""
+    return kpis.channel_breakdown(loaders.sales(spark, base), start, end)
+
+
 def brand_kpis_with_total(spark: SparkSession, base: str, day: str = kpis.DEFAULT_DAY) -> DataFrame:
     return kpis.brand_kpis_with_total(loaders.sales(spark, base), day)
 

@@ -30,6 +30,22 @@ def write_partitioned(df: DataFrame, path: str, *partition_cols: str, mode: str
     )
 
 
+def write_report(df: DataFrame, path: str, **key) -> DataFrame:
+    """Write ``df`` as the whole report of one key, and read it back.
+
+    The report has a folder of its own (``<path>/<name>=<value>/...``), so a
+    rerun replaces all of its rows, also when it has none to write.
+    """
+    folder = "/".join([path.rstrip("/"), *(f"{name}={value}" for name, value in key.items())])
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def write_whole(df: DataFrame, path: str, *partition_cols: str) -> None:
+    """Write ``df`` as the whole partitioned table: partitions that it lacks are gone afterwards."""
+    df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_cols).parquet(path)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: tuple[str, ...] = ()) -> None:
     """Create, replace or append to a Parquet table."""
     writer = df.write.mode(mode)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salescope.operators import current, trends as tr
 from salescope.plans import loaders
-from salescope.plans.sinks import job_output, write_partitioned
+from salescope.plans.sinks import job_output, write_whole
 from salescope.sources.tables import read_table
 
 
@@ -25,10 +25,15 @@ def trend_latest(spark: SparkSession, base: str, out: str | None = None) -> Data
     """Current value per trend key, written partitioned by trend_date (to ``out`` or the job's default folder)."""
     result = current.trend_latest(read_table(spark, base, "search_trends"))
     out = out or job_output(spark, "trend_latest", base)
-    write_partitioned(result, out, "trend_date")
+    write_whole(result, out, "trend_date")
     return spark.read.schema(result.schema).parquet(out).select(*result.columns)
 
 
+def common_dates(spark: SparkSession, base: str) -> DataFrame:
+    """Days on which a brand has both a search index and sales."""
+    return tr.common_dates(loaders.trends(spark, base), loaders.sales(spark, base)).withColumnRenamed("date", "day")
+
+
 def trend_sales_daily(spark: SparkSession, base: str, as_of: str = tr.DEFAULT_AS_OF, days: int = 30) -> DataFrame:
     return tr.trend_sales_daily(loaders.trends(spark, base), loaders.sales(spark, base), as_of, days)
 

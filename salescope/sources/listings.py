@@ -12,6 +12,7 @@ the items that parsed.
 
 from __future__ import annotations
 
+from decimal import ROUND_HALF_UP, Decimal
 import re
 from html.parser import HTMLParser
 
@@ -21,6 +22,8 @@ from pyspark.sql import types as T
 
 PAGE_KEYS = ["crawl_date", "source", "category", "page"]
 MAX_NAME = 200
+#: Prices from here on do not fit the listing table's price column.
+MAX_PRICE = Decimal(10) ** 10
 
 ITEM_SCHEMA = T.StructType(
     [
@@ -128,7 +131,6 @@ def _number(text: str | None) -> tuple[bool, str | None]:
 
 def parse_page(html: str, top_n: int = 10) -> list[tuple]:
     """Items of one page: (ranking, name, price, rating, reviews, failed)."""
-    from decimal import Decimal
 
     parser = _ItemParser()
     parser.feed(html or "")
@@ -141,15 +143,19 @@ def parse_page(html: str, top_n: int = 10) -> list[tuple]:
         name = name.strip()[:MAX_NAME] if name is not None else None
         price_text = f.get("price") if f.get("price") is not None else f.get("sale_price")
         price_ok, price = _number(price_text)
+        if price_ok and price is not None:
+            price = Decimal(price).quantize(Decimal("0.01"), ROUND_HALF_UP)
+            price_ok = price < MAX_PRICE
         count_text = f.get("count") if f.get("count") is not None else f.get("count_alt")
         count_ok, count = _number(count_text)
+        count_ok = count_ok and (count is None or Decimal(count) < 1 << 63)
         rating_ok, rating = _number(f.get("rating"))
         failed = not name or not price_ok or not count_ok
         out.append(
             (
                 rank,
                 name or None,
-                Decimal(price) if price_ok and price is not None else (Decimal(0) if price_ok else None),
+                price if price_ok and price is not None else (Decimal(0) if price_ok else None),
                 Decimal(rating).quantize(Decimal("0.01")) if rating_ok and rating is not None and Decimal(rating) < 10 else None,
                 int(Decimal(count)) if count_ok and count is not None else (0 if count_ok else None),
                 failed,

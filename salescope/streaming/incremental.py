@@ -15,7 +15,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from salescope import schemas
 from salescope.functions.expressions import pct_change
@@ -25,11 +24,16 @@ from salescope.plans.sinks import write_partitioned
 
 
 def _existing(spark: SparkSession, path: str, schema, date_col: str, dates: DataFrame) -> DataFrame | None:
-    try:
-        table = spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    """Stored rows of the batch's dates; None before the first batch. The dates are a list, so other partitions are not read."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
         return None
-    return table.join(dates, date_col, "left_semi")
+    return spark.read.schema(schema).parquet(path).filter(F.col(date_col).isin(calendar_days(dates)))
+
+
+def calendar_days(dates: DataFrame) -> list:
+    """The distinct dates of a one-column frame: one for each calendar day at most."""
+    return [r[0] for r in dates.distinct().collect() if r[0] is not None]
 
 
 def read_feed(spark: SparkSession, source: str, schema) -> DataFrame:
@@ -136,7 +140,7 @@ def merge_sales_batch(spark: SparkSession, batch: DataFrame, current_table: str,
 
     affected = touched.unionByName(touched.select(F.date_add("sale_date", 7).alias("sale_date"))).distinct()
     needed = affected.unionByName(affected.select(F.date_sub("sale_date", 7).alias("sale_date"))).distinct()
-    cur = spark.read.schema(schema).parquet(current_table).join(needed, "sale_date", "left_semi")
+    cur = spark.read.schema(schema).parquet(current_table).filter(F.col("sale_date").isin(calendar_days(needed)))
     alerts = daily_alert_rows(cur, overrides).join(affected.withColumnRenamed("sale_date", "day"), "day", "left_semi")
     alerts = alerts.checkpoint(eager=True)
     write_partitioned(alerts, alerts_table, "day")
