@@ -67,9 +67,9 @@ def sales_recommendations(
     start: str | dt.date = DEFAULT_START,
     end: str | dt.date = DEFAULT_END,
     roles: ChannelRoles = ChannelRoles(),
-    limit: int = 5,
+    limit: int | None = 5,
 ) -> DataFrame:
-    """Four sales rules per brand with non-zero revenue; the first ``limit`` rows by (brand, rule)."""
+    """Four sales rules per brand with non-zero revenue; the first ``limit`` rows by (brand, rule), or all without one."""
     ev = brand_channel_evidence(sales, start, end, roles).filter(F.col("brand_revenue") != 0)
     days = weekday_pattern(sales, start, end).select("brand", "best_order_day")
     ev = ev.join(days, "brand", "left")
@@ -91,7 +91,7 @@ def sales_recommendations(
         )
     )
     out = ev.select("brand", F.explode(rules).alias("r")).select("brand", "r.rule", "r.value")
-    return out.orderBy("brand", "rule").limit(limit)
+    return out if limit is None else out.orderBy("brand", "rule").limit(limit)
 
 
 def action_evidence(

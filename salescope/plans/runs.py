@@ -89,7 +89,7 @@ def insight_job(spark: SparkSession, base: str, start: str = patterns.DEFAULT_ST
             "discount_window": competitors.discount_window(listings),
             "price_drift": competitors.price_drift(listings),
             "rank_drift": competitors.rank_drift(listings, own_brands(spark, base)),
-            "sales_recommendations": recommendations.sales_recommendations(sales, start, end),
+            "sales_recommendations": recommendations.sales_recommendations(sales, start, end, limit=None),
         }
     )
 
