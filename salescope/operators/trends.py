@@ -36,8 +36,9 @@ def daily_trend(trends: DataFrame, by_source: bool) -> DataFrame:
     """Mean current trend value per (brand[, source], date), nulls ignored."""
     keys = ["brand", "source", "trend_date"] if by_source else ["brand", "trend_date"]
     rows = trends.filter(F.col("trend_value").isNotNull())
-    # the sum is exact, so equal means are equal doubles (rank ties do not depend on summation order)
-    return rows.groupBy(*keys).agg((F.sum("trend_value").cast("double") / F.count("trend_value")).alias("x")).withColumnRenamed("trend_date", "date")
+    # a quotient of whole numbers (hundredths), so equal means are equal doubles and stay ties in a ranking
+    mean = (F.sum("trend_value") * 100).cast("double") / (F.count("trend_value") * 100)
+    return rows.groupBy(*keys).agg(mean.alias("x")).withColumnRenamed("trend_date", "date")
 
 
 def daily_revenue(sales: DataFrame) -> DataFrame:

@@ -73,7 +73,7 @@ def test_marketplace_card_needs_the_top_channel(spark):
 def test_mean_trend_is_exact(spark):
     rows = [(DAY, "a", "g", str(i), "s", Decimal(v), dt.datetime(2026, 2, 13)) for i, v in enumerate(("0.01", "0.01", "0.02"))]
     rows = spark.createDataFrame(rows, "trend_date date, brand string, product_group string, keyword string, source string, trend_value decimal(6,2), collected_at timestamp")
-    assert trends.daily_trend(rows, by_source=False).first().x == 0.04 / 3
+    assert trends.daily_trend(rows, by_source=False).first().x == 4 / 300
 
 
 def test_further_reports_keep_their_laws(spark, sf001):
