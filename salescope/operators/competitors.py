@@ -14,11 +14,11 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from salescope.functions.expressions import as_date, round_ratio
 from salescope.functions.sqltext import BEST_RANK_LISTINGS, cents, half_up
+from salescope.operators.ranking import number_rows
 
 DEFAULT_AS_OF = "2026-02-13"
 DEFAULT_SOURCE = "dealmarket"
@@ -101,9 +101,13 @@ def _two_newest(listings: DataFrame) -> tuple[Column, Column]:
     return newest, second
 
 
-def snapshot_diff(listings: DataFrame) -> DataFrame:
-    """Changes of listings present on both of the two newest crawl dates of the table."""
-    c, p = _two_newest(listings)
+def snapshot_diff(listings: DataFrame, crawls: DataFrame | None = None) -> DataFrame:
+    """Changes of listings present on both of the two newest crawl dates of the table.
+
+    ``crawls`` may give the rows that ``listings`` were reduced from: finding
+    the newest dates there reads one column and reduces nothing.
+    """
+    c, p = _two_newest(listings if crawls is None else crawls)
     cur = listings.filter(F.col("crawl_date") == c)
     prev = listings.filter(F.col("crawl_date") == p).select(
         *LISTING, F.col("price").alias("prev_price"), F.col("ranking").alias("prev_ranking"), F.col("review_count").alias("prev_reviews")
@@ -128,24 +132,29 @@ def snapshot_diff(listings: DataFrame) -> DataFrame:
     )
 
 
-def review_growth(listings: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
-    """Review growth of one source's listings present in both of its two newest snapshots, largest first."""
-    rows = listings.filter(F.col("source") == F.lit(source))
-    c, p = _two_newest(rows)
+def review_growth(listings: DataFrame, source: str = DEFAULT_SOURCE, crawls: DataFrame | None = None) -> DataFrame:
+    """Review growth of one source's listings present in both of its two newest snapshots, largest first.
+
+    ``crawls``: as for :func:`snapshot_diff`.
+    """
+    of_source = F.col("source") == F.lit(source)
+    rows = listings.filter(of_source)
+    c, p = _two_newest(rows if crawls is None else crawls.filter(of_source))
     cur = rows.filter(F.col("crawl_date") == c).select("product_name", "brand", F.col("review_count").alias("reviews"))
     prev = rows.filter(F.col("crawl_date") == p).select("product_name", F.col("review_count").alias("prev_reviews"))
     j = cur.join(prev, "product_name", "inner").withColumn("growth", (F.col("reviews") - F.col("prev_reviews")).cast("bigint"))
-    # one snapshot of one source: a bounded list, ordered in one task
-    order = Window.orderBy(F.col("growth").desc(), F.col("product_name"))
-    return j.select("product_name", "brand", "reviews", "prev_reviews", "growth", F.row_number().over(order).cast("int").alias("position"))
+    ranked = number_rows(j, [F.col("growth").desc(), F.col("product_name")])
+    return ranked.select("product_name", "brand", "reviews", "prev_reviews", "growth", F.col("position").cast("int"))
 
 
-def latest_snapshot(listings: DataFrame, source: str = DEFAULT_SOURCE) -> DataFrame:
-    """One source's listings on the newest crawl date of the whole table, in rank order (nulls last)."""
-    newest = listings.agg(F.max("crawl_date")).scalar()
+def latest_snapshot(listings: DataFrame, source: str = DEFAULT_SOURCE, crawls: DataFrame | None = None) -> DataFrame:
+    """One source's listings on the newest crawl date of the whole table, in rank order (nulls last).
+
+    ``crawls``: as for :func:`snapshot_diff`.
+    """
+    newest = (listings if crawls is None else crawls).agg(F.max("crawl_date")).scalar()
     rows = listings.filter((F.col("crawl_date") == newest) & (F.col("source") == F.lit(source)))
-    order = Window.orderBy(F.col("ranking").asc_nulls_last(), F.col("product_name"))
-    return rows.select(
+    return number_rows(rows, [F.col("ranking").asc_nulls_last(), F.col("product_name")]).select(
         "product_name",
         "category",
         "brand",
@@ -153,7 +162,7 @@ def latest_snapshot(listings: DataFrame, source: str = DEFAULT_SOURCE) -> DataFr
         "ranking",
         "review_count",
         "avg_rating",
-        F.row_number().over(order).cast("int").alias("position"),
+        F.col("position").cast("int"),
     )
 
 
@@ -276,52 +285,38 @@ def snapshot_profile(raw_listings: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Brand tagging of listing titles.
 
-MAX_TAGGING_KEYWORDS = 1_000_000
-
-
-def _tagger(rules: list[tuple[int, str, str]], fallback: str):
-    def tag(batches):
-        import ahocorasick
-        import pandas as pd
-
-        automaton = ahocorasick.Automaton()
-        best: dict[str, tuple[int, str]] = {}
-        for priority, keyword, brand in rules:
-            if keyword and (keyword not in best or priority < best[keyword][0]):
-                best[keyword] = (priority, brand)
-        for keyword, value in best.items():
-            automaton.add_word(keyword, value)
-        if best:
-            automaton.make_automaton()
-        for pdf in batches:
-            out = []
-            for name in pdf["product_name"]:
-                hit = None
-                if best and name is not None:
-                    for _, value in automaton.iter(name):
-                        if hit is None or value[0] < hit[0]:
-                            hit = value
-                out.append(hit[1] if hit else fallback)
-            yield pd.DataFrame({"product_name": pdf["product_name"], "tagged_brand": out})
-
-    return tag
-
 
 def tag_brands(names: DataFrame, rules: DataFrame, fallback: str = "other") -> DataFrame:
     """Tag each distinct ``product_name`` with the brand of its first matching rule.
 
     ``rules`` has (priority, keyword, brand); the matching keyword with the
-    smallest priority wins (substring, case-sensitive, whole name). The rule
-    list is size-checked and shipped to the tasks, where one Aho-Corasick pass
-    per name finds every matching keyword at once.
+    smallest priority wins (substring, case-sensitive, whole name). Every name
+    is cut into its substrings of the lengths that keywords have, and these are
+    joined to the keywords, so the rules may grow like any other table. Empty
+    keywords match nothing.
     """
-    n_rules = rules.count()
-    if n_rules > MAX_TAGGING_KEYWORDS:
-        raise ValueError(f"{n_rules} tagging keywords exceed the limit of {MAX_TAGGING_KEYWORDS}")
-    collected = [(int(r.priority), r.keyword, r.brand) for r in rules.select("priority", "keyword", "brand").collect()]
-    distinct_names = names.select("product_name").filter(F.col("product_name").isNotNull()).distinct()
-    schema = T.StructType([T.StructField("product_name", T.StringType()), T.StructField("tagged_brand", T.StringType())])
-    return distinct_names.mapInPandas(_tagger(collected, fallback), schema)
+    best = (
+        rules.filter(F.length("keyword") > 0)
+        .groupBy("keyword")
+        .agg(F.min_by("brand", "priority").alias("brand"), F.min("priority").alias("priority"))
+    )
+    # the lengths are attached as a column first: a subquery may not sit inside a lambda
+    lengths = best.agg(F.collect_set(F.length("keyword"))).scalar()
+    name = F.col("product_name")
+    parts = F.transform(
+        F.filter("_lengths", lambda n: n <= F.length(name)),
+        lambda n: F.transform(F.sequence(F.lit(1), F.length(name) - n + 1), lambda i: name.substr(i, n)),
+    )
+    return (
+        names.select("product_name")
+        .filter(name.isNotNull())
+        .distinct()
+        .withColumn("_lengths", lengths)
+        .select("product_name", F.explode_outer(F.array_distinct(F.flatten(parts))).alias("keyword"))
+        .join(best, "keyword", "left")
+        .groupBy("product_name")
+        .agg(F.coalesce(F.min_by("brand", "priority"), F.lit(fallback)).alias("tagged_brand"))
+    )
 
 
 # ---------------------------------------------------------------------------

@@ -18,15 +18,15 @@ def competitor_alerts(spark: SparkSession, base: str, as_of: str = competitors.D
 
 
 def snapshot_diff(spark: SparkSession, base: str) -> DataFrame:
-    return competitors.snapshot_diff(loaders.listings(spark, base))
+    return competitors.snapshot_diff(loaders.listings(spark, base), loaders.raw_listings(spark, base))
 
 
 def review_growth(spark: SparkSession, base: str, source: str = competitors.DEFAULT_SOURCE) -> DataFrame:
-    return competitors.review_growth(loaders.listings(spark, base), source)
+    return competitors.review_growth(loaders.listings(spark, base), source, loaders.raw_listings(spark, base))
 
 
 def latest_snapshot(spark: SparkSession, base: str, source: str = competitors.DEFAULT_SOURCE) -> DataFrame:
-    return competitors.latest_snapshot(loaders.listings(spark, base), source)
+    return competitors.latest_snapshot(loaders.listings(spark, base), source, loaders.raw_listings(spark, base))
 
 
 def price_history(spark: SparkSession, base: str, source: str = competitors.DEFAULT_SOURCE) -> DataFrame:

@@ -46,9 +46,9 @@ def trend_collect_job(spark: SparkSession, base: str, out: str | None = None) ->
 
 
 def listing_items(spark: SparkSession, base: str, top_n: int = 10) -> DataFrame:
-    """Parsed items of both feeds with their failure flag, in the listing layout (brand not yet tagged)."""
-    html = src.html_items(read_table(spark, base, "search_pages"), top_n).withColumn("mall", F.lit(None).cast("string"))
-    js = src.json_items(read_table(spark, base, "shop_responses"))
+    """Parsed items of both feeds with their whole names and failure flag, in the listing layout (brand not yet tagged)."""
+    html = src.html_items(read_table(spark, base, "search_pages"), top_n, max_name=None).withColumn("mall", F.lit(None).cast("string"))
+    js = src.json_items(read_table(spark, base, "shop_responses"), max_name=None)
     return html.unionByName(js)
 
 
@@ -56,14 +56,17 @@ def load_audit(spark: SparkSession, base: str, top_n: int = 10) -> DataFrame:
     return quality.load_audit(listing_items(spark, base, top_n))
 
 
-def collected_listings(spark: SparkSession, base: str, top_n: int = 10) -> DataFrame:
-    """Parsed, brand-tagged listing rows of both feeds; an untagged shop item falls back to its mall name."""
-    items = listing_items(spark, base, top_n).filter(~F.col("failed"))
-    tags = competitors.tag_brands(items, loaders.brand_keywords(spark, base))
+def tagged_listings(items: DataFrame, rules: DataFrame) -> DataFrame:
+    """Brand-tagged listing rows of parsed items; an untagged shop item falls back to its mall name.
+
+    Brands are looked for in the whole name, which is cut to the listing table's length afterwards.
+    """
+    items = items.filter(~F.col("failed"))
+    tags = competitors.tag_brands(items, rules)
     tagged = items.join(tags, "product_name", "left")
     brand = F.when((F.col("tagged_brand") == "other") & F.col("mall").isNotNull(), F.col("mall")).otherwise(F.col("tagged_brand"))
     return tagged.select(
-        "crawl_date", "source", "category", "product_name", brand.alias("brand"), "price", "ranking", "review_count", "avg_rating"
+        "crawl_date", "source", "category", F.substring("product_name", 1, src.MAX_NAME).alias("product_name"), brand.alias("brand"), "price", "ranking", "review_count", "avg_rating"
     )
 
 
@@ -74,13 +77,14 @@ def listing_collect_job(spark: SparkSession, base: str, out: str | None = None,
     (by default a folder in the shared working folder), the load audit beside
     it, and read back.
     """
-    new = collected_listings(spark, base, top_n).filter(
+    items = listing_items(spark, base, top_n).checkpoint(eager=True)
+    new = tagged_listings(items, loaders.brand_keywords(spark, base)).filter(
         F.col("product_name").isNotNull() & F.col("price").isNotNull() & F.col("crawl_date").isNotNull()
     )
     merged = quality.upsert_listings(loaders.raw_listings(spark, base), new).checkpoint(eager=True)
     out = out or job_output(spark, "listing_collect_job", base)
     write_whole(merged, out, "crawl_date")
-    write_table(load_audit(spark, base, top_n), f"{out.rstrip('/')}_audit")
+    write_table(quality.load_audit(items), f"{out.rstrip('/')}_audit")
     return spark.read.schema(merged.schema).parquet(out).select(*merged.columns)
 
 

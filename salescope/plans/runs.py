@@ -77,8 +77,9 @@ def abtest_job(spark: SparkSession, base: str, cost: float = 5_000_000.0) -> Dat
 
 def insight_job(spark: SparkSession, base: str, start: str = patterns.DEFAULT_START, end: str = patterns.DEFAULT_END) -> DataFrame:
     """Channel mix, weekday pattern and effect, channel pivot, competitor price and rank analyses and sales actions."""
-    sales = loaders.sales(spark, base)
-    listings = loaders.listings(spark, base)
+    # each feed is read and reduced once for all sections
+    sales = loaders.sales(spark, base).checkpoint(eager=True)
+    listings = loaders.listings(spark, base).checkpoint(eager=True)
     return sections(
         {
             "channel_mix_shift": patterns.channel_mix_shift(sales),
@@ -99,31 +100,32 @@ def dashboard_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, da
     d = dt.date.fromisoformat(as_of)
     lo, hi = d - dt.timedelta(days=days), d - dt.timedelta(days=1)
     sales = loaders.sales(spark, base)
-    recent = sales.filter(F.col("sale_date").between(F.lit(lo), F.lit(hi)))
+    # the period's current rows are reduced once for all sections
+    recent = sales.filter(F.col("sale_date").between(F.lit(lo), F.lit(hi))).checkpoint(eager=True)
     tr = loaders.trends(spark, base)
-    recent_trends = tr.filter(F.col("trend_date").between(F.lit(lo), F.lit(hi)))
-    eff = ads.ad_efficiency(sales, lo, hi)
+    recent_trends = tr.filter(F.col("trend_date").between(F.lit(lo), F.lit(hi))).checkpoint(eager=True)
+    eff = ads.ad_efficiency(recent, lo, hi).checkpoint(eager=True)
     pooled = trends.pearson_by_group(trends.align_series(recent_trends, recent, by_source=False), ["brand"])
     momentum = trends.trend_momentum(recent_trends, recent)
-    lags = trends.best_lag(trends.lag_correlations(recent_trends, recent))
-    periods = trends.peak_periods(recent_trends)
+    lags = trends.lag_correlations(recent_trends, recent).checkpoint(eager=True)
+    periods = trends.peak_periods(recent_trends).checkpoint(eager=True)
     return sections(
         {
             "portfolio": kpis.portfolio_totals(sales, d),
             "weekday_matrix": patterns.weekday_matrix(recent),
-            "channel_share": kpis.channel_share(sales, lo, hi, min_pct=1.0),
+            "channel_share": kpis.channel_share(recent, lo, hi, min_pct=1.0),
             "smoothed_channel_mix": patterns.smoothed_channel_mix(recent),
             "sparklines": patterns.last_n_days(sales),
             "trend_correlation": trends.pearson_by_group(trends.align_series(recent_trends, recent), ["brand", "source"]),
-            "lag_correlations": trends.lag_correlations(recent_trends, recent),
+            "lag_correlations": lags,
             "peak_periods": periods,
             "trend_momentum": momentum,
-            "trend_signals": trends.trend_signals(lags, periods),
+            "trend_signals": trends.trend_signals(trends.best_lag(lags), periods),
             "ad_efficiency": eff,
             "ad_signals": ads.ad_signals(eff),
             "top_roas_units": ads.top_roas_units(eff),
             "top_products": products.top_products(loaders.product_sales(spark, base), loaders.products(spark, base), d),
-            "actions": recommendations.action_evidence(sales, pooled, momentum, lo, hi),
+            "actions": recommendations.action_evidence(recent, pooled, momentum, lo, hi),
         }
     )
 
@@ -153,13 +155,14 @@ def forecast_job(spark: SparkSession, base: str, test_days: int = 7) -> DataFram
 def trend_analysis_job(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, days: int = 30) -> DataFrame:
     """Correlations, lead-lag, peaks and trend recommendations over the last ``days`` days before as_of."""
     lo = dt.date.fromisoformat(as_of) - dt.timedelta(days=days)
-    tr = loaders.trends(spark, base).filter(F.col("trend_date") >= F.lit(lo))
-    sales = loaders.sales(spark, base).filter(F.col("sale_date") >= F.lit(lo))
-    pairs = trends.align_series(tr, sales)
+    # the period's current rows, lags and peaks are computed once for all sections
+    tr = loaders.trends(spark, base).filter(F.col("trend_date") >= F.lit(lo)).checkpoint(eager=True)
+    sales = loaders.sales(spark, base).filter(F.col("sale_date") >= F.lit(lo)).checkpoint(eager=True)
+    pairs = trends.align_series(tr, sales).checkpoint(eager=True)
     corr = trends.pearson_by_group(pairs, ["brand", "source"])
-    lags = trends.lag_correlations(tr, sales)
+    lags = trends.lag_correlations(tr, sales).checkpoint(eager=True)
     best = trends.best_lag(lags)
-    periods = trends.peak_periods(tr)
+    periods = trends.peak_periods(tr).checkpoint(eager=True)
     return sections(
         {
             "pearson": corr,

@@ -129,7 +129,7 @@ def _number(text: str | None) -> tuple[bool, str | None]:
     return (bool(_NUMBER.match(cleaned)), cleaned)
 
 
-def parse_page(html: str, top_n: int = 10) -> list[tuple]:
+def parse_page(html: str, top_n: int = 10, max_name: int | None = MAX_NAME) -> list[tuple]:
     """Items of one page: (ranking, name, price, rating, reviews, failed)."""
 
     parser = _ItemParser()
@@ -140,7 +140,7 @@ def parse_page(html: str, top_n: int = 10) -> list[tuple]:
     for rank, item in enumerate(items[:top_n], start=1):
         f = item["fields"]
         name = f.get("name")
-        name = name.strip()[:MAX_NAME] if name is not None else None
+        name = name.strip()[:max_name] if name is not None else None
         price_text = f.get("price") if f.get("price") is not None else f.get("sale_price")
         price_ok, price = _number(price_text)
         if price_ok and price is not None:
@@ -150,7 +150,7 @@ def parse_page(html: str, top_n: int = 10) -> list[tuple]:
         count_ok, count = _number(count_text)
         count_ok = count_ok and (count is None or Decimal(count) < 1 << 63)
         rating_ok, rating = _number(f.get("rating"))
-        failed = not name or not price_ok or not count_ok
+        failed = not name or not price_ok or not count_ok or not rating_ok
         out.append(
             (
                 rank,
@@ -164,7 +164,7 @@ def parse_page(html: str, top_n: int = 10) -> list[tuple]:
     return out
 
 
-def _page_items(top_n: int):
+def _page_items(top_n: int, max_name: int | None):
     def run(batches):
         import pandas as pd
 
@@ -172,16 +172,19 @@ def _page_items(top_n: int):
         for pdf in batches:
             rows = []
             for rec in pdf.itertuples(index=False):
-                for item in parse_page(rec.html, top_n):
+                for item in parse_page(rec.html, top_n, max_name):
                     rows.append((rec.crawl_date, rec.source, rec.category, rec.page, *item))
             yield pd.DataFrame(rows, columns=cols)
 
     return run
 
 
-def html_items(pages: DataFrame, top_n: int = 10) -> DataFrame:
-    """Every one of the first ``top_n`` result items of each page, parsed or flagged as failed."""
-    return pages.select(*PAGE_KEYS, "html").mapInPandas(_page_items(top_n), ITEM_SCHEMA)
+def html_items(pages: DataFrame, top_n: int = 10, max_name: int | None = MAX_NAME) -> DataFrame:
+    """Every one of the first ``top_n`` result items of each page, parsed or flagged as failed.
+
+    Names are cut to ``max_name`` characters (None: left whole).
+    """
+    return pages.select(*PAGE_KEYS, "html").mapInPandas(_page_items(top_n, max_name), ITEM_SCHEMA)
 
 
 def html_listings(pages: DataFrame, top_n: int = 10) -> DataFrame:
@@ -211,16 +214,19 @@ SHOP_BODY = T.StructType(
 )
 
 
-def clean_title(title) -> F.Column:
-    """Title without ``<b>`` tags, outer white space trimmed, at most 200 characters."""
+def clean_title(title, max_name: int | None = MAX_NAME) -> F.Column:
+    """Title without ``<b>`` tags, outer white space trimmed, at most ``max_name`` characters (None: whole)."""
     bare = F.regexp_replace(title, "</?b>", "")
     trimmed = F.regexp_replace(bare, r"^\s+|\s+$", "")
-    return F.substring(trimmed, 1, MAX_NAME)
+    return trimmed if max_name is None else F.substring(trimmed, 1, max_name)
+
 
+def json_items(responses: DataFrame, max_name: int | None = MAX_NAME) -> DataFrame:
+    """Every item of every response, with ``failed`` set for an unusable price; unparsable bodies give one failed row.
 
-def json_items(responses: DataFrame) -> DataFrame:
-    """Every item of every response, with ``failed`` set for an unusable price; unparsable bodies give one failed row."""
-    valid = F.try_parse_json("body").isNotNull()
+    A body may repeat a key. Titles are cut to ``max_name`` characters (None: left whole).
+    """
+    valid = F.get_json_object("body", "$").isNotNull()
     parsed = responses.select(*PAGE_KEYS, valid.alias("_valid"), F.from_json("body", SHOP_BODY).alias("b"))
     bad = parsed.filter(~F.col("_valid")).select(
         *PAGE_KEYS,
@@ -237,12 +243,12 @@ def json_items(responses: DataFrame) -> DataFrame:
     good = items.select(
         *PAGE_KEYS,
         (F.col("pos") + 1).cast("bigint").alias("ranking"),
-        clean_title(F.col("it.title")).alias("product_name"),
+        clean_title(F.col("it.title"), max_name).alias("product_name"),
         price.alias("price"),
         F.lit(0).cast("bigint").alias("review_count"),
         F.lit(None).cast("decimal(3,2)").alias("avg_rating"),
         F.col("it.mallName").alias("mall"),
-    ).withColumn("failed", F.col("price").isNull() | F.col("product_name").isNull())
+    ).withColumn("failed", F.col("price").isNull())
     return good.unionByName(bad)
 
 
@@ -269,7 +275,7 @@ e AS (
 SELECT crawl_date, source, category, page, ranking::BIGINT AS ranking,
        substr(regexp_replace(regexp_replace(title, '</?b>', '', 'g'), '^\s+|\s+$', '', 'g'), 1, 200) AS product_name,
        TRY_CAST(trim(lprice) AS DECIMAL(12,2)) AS price, 0::BIGINT AS review_count, NULL::DECIMAL(3,2) AS avg_rating, mall
-FROM e WHERE TRY_CAST(trim(lprice) AS DECIMAL(12,2)) IS NOT NULL AND title IS NOT NULL
+FROM e WHERE TRY_CAST(trim(lprice) AS DECIMAL(12,2)) IS NOT NULL
 """
 
 

@@ -41,10 +41,9 @@ def test_parse_page_keeps_rank_gaps():
     assert got == [
         (1, "Alpha & Co  dryer", Decimal("12300"), Decimal("4.50"), 1234, False),
         (3, "Sale item", Decimal("5000"), None, 7, False),
-        (5, "No price", Decimal("0"), None, 0, False),
     ]
     failed = [r[0] for r in src.parse_page(PAGE) if r[-1]]
-    assert failed == [2, 4]
+    assert failed == [2, 4, 5]
 
 
 def test_parse_page_falls_back_to_class_text():
@@ -57,9 +56,9 @@ def test_html_listings_and_audit_on_spark(spark):
         [(dt.date(2026, 2, 12), "dealmarket", "dryer", 1, PAGE)], "crawl_date date, source string, category string, page int, html string"
     )
     rows = src.html_listings(pages).orderBy("ranking").collect()
-    assert [r.ranking for r in rows] == [1, 3, 5]
+    assert [r.ranking for r in rows] == [1, 3]
     audit = quality.load_audit(src.html_items(pages).withColumn("mall", F.lit(None))).first()
-    assert (audit.parsed, audit.failed, audit.total, audit.good) == (3, 2, 5, False)
+    assert (audit.parsed, audit.failed, audit.total, audit.good) == (2, 3, 5, False)
 
 
 def test_json_items_count_bad_bodies(spark):
@@ -118,3 +117,25 @@ def test_quarantine_is_written(spark, odd, scratch_dir):
     total = sum(r.violations for r in counts.collect())
     written = spark.read.parquet(f"{scratch_dir}/q").count()
     assert total == written
+
+
+def test_brands_are_found_beyond_the_cut_of_long_names(spark):
+    # made-up listing whose only keyword lies after the table's name length
+    name = "x" * 250 + " Alpha"
+    items = spark.createDataFrame(
+        [(dt.date(2026, 2, 12), "shopfinder", "q", name, "M", None, 1, 0, None, False)],
+        "crawl_date date, source string, category string, product_name string, mall string, price decimal(12,2), ranking long, "
+        "review_count long, avg_rating decimal(3,2), failed boolean",
+    )
+    rules = spark.createDataFrame([(1, "Alpha", "A")], "priority long, keyword string, brand string")
+    row = ingest.tagged_listings(items, rules).first()
+    assert (row.brand, row.product_name) == ("A", name[:200])
+
+
+def test_json_items_accept_repeated_keys_and_missing_titles(spark):
+    # made-up body: a repeated key, and an item without a title
+    body = '{"total": 1, "total": 1, "items": [{"lprice": "5"}, {"title": "B", "lprice": "6"}]}'
+    rs = spark.createDataFrame(
+        [(dt.date(2026, 2, 12), "shopfinder", "q", 1, body)], "crawl_date date, source string, category string, page int, body string"
+    )
+    assert [(r.ranking, r.product_name) for r in src.json_listings(rs).orderBy("ranking").collect()] == [(1, None), (2, "B")]
