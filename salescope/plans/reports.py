@@ -10,11 +10,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from salescope.functions import formatting as fmt
 from salescope.functions.expressions import as_date
 from salescope.operators import competitors, kpis, products
+from salescope.operators.ranking import number_rows
 from salescope.plans import loaders
 from salescope.plans.sinks import job_output, write_report
 
@@ -118,18 +118,28 @@ def monthly_report_job(spark: SparkSession, base: str, year: int = 2026, month:
     return write_report(report, out, year=year, month=month)
 
 
-def _numbered(lines: DataFrame, order: list) -> DataFrame:
-    """Number lines within each (report, section); sections are short (one line per brand or alert)."""
-    w = Window.partitionBy("report", "section").orderBy(*order)
-    return lines.withColumn("position", F.row_number().over(w).cast("int")).select("report", "section", "position", "text")
-
-
-def report_lines(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, max_competitor_alerts: int = 5) -> DataFrame:
+def _numbered(parts: tuple[DataFrame, ...]) -> DataFrame:
+    """Stack the lines and number them within each (report, section) by their key ``k``, a number or a text."""
+    lines = None
+    for part in parts:
+        textual = dict(part.dtypes)["k"] == "string"
+        keyed = part.select(
+            "report",
+            "section",
+            "text",
+            (F.lit(None) if textual else F.col("k")).cast("decimal(38,2)").alias("number_key"),
+            (F.col("k") if textual else F.lit(None)).cast("string").alias("text_key"),
+        )
+        lines = keyed if lines is None else lines.unionByName(keyed)
+    order = [F.col("number_key"), F.col("text_key"), F.col("text")]
+    return number_rows(lines, order, ["report", "section"]).select("report", "section", F.col("position").cast("int"), "text")
+
+
+def report_lines(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Daily, weekly and monthly report text as (report, section, position, text) lines.
 
     Daily: a headline with portfolio totals, one line per brand against last
-    week, KPI alerts, at most ``max_competitor_alerts`` competitor alerts, and
-    the top products. Weekly (ending as_of - 1) and monthly (the month before
+    week, KPI alerts, competitor alerts, and the top products. Weekly (ending as_of - 1) and monthly (the month before
     as_of's month): one line per brand with change, ROAS and leading channels.
     """
     d = as_date(as_of)
@@ -180,8 +190,7 @@ def report_lines(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, max
         F.concat_ws(" ", F.upper("severity"), F.col("brand"), F.col("rule"), fmt.signed_pct("change_pct")).alias("text"),
         F.concat_ws("|", "brand", "rule").alias("k"),
     )
-    comp = comp_alerts.orderBy("source", "product_name", "rule").limit(max_competitor_alerts)
-    comp_lines = comp.select(
+    comp_lines = comp_alerts.select(
         F.lit("daily").alias("report"),
         F.lit("competitor_alerts").alias("section"),
         F.concat_ws(" ", F.col("source"), F.col("product_name"), F.col("rule"), F.col("direction"), F.col("value").cast("string")).alias(
@@ -233,9 +242,4 @@ def report_lines(spark: SparkSession, base: str, as_of: str = DEFAULT_AS_OF, max
         ).alias("text"),
         (-F.col("revenue")).alias("k"),
     )
-    sections = (headline, brand_lines, alert_lines, comp_lines, top_lines, week_lines, month_lines)
-    out = None
-    for part in sections:
-        numbered = _numbered(part, [F.col("k"), F.col("text")])
-        out = numbered if out is None else out.unionByName(numbered)
-    return out
+    return _numbered((headline, brand_lines, alert_lines, comp_lines, top_lines, week_lines, month_lines))

@@ -3,6 +3,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from salescope.operators import kpis
+from salescope.plans import competitors
 from salescope.plans import reports, sales
 from tests.support import assert_matches_sql
 
@@ -46,7 +47,7 @@ def test_report_lines_sections(spark, sf001):
     lines = reports.report_lines(spark, sf001)
     sections = {(r.report, r.section) for r in lines.select("report", "section").distinct().collect()}
     assert ("daily", "summary") in sections and ("weekly", "brands") in sections
-    assert lines.filter(F.col("section") == "competitor_alerts").count() <= 5
+    assert lines.filter(F.col("section") == "competitor_alerts").count() == competitors.competitor_alerts(spark, sf001).count()
     per = lines.groupBy("report", "section").agg(F.max("position").alias("m"), F.count("*").alias("n")).collect()
     assert all(r.m == r.n for r in per)
     assert dt.date
