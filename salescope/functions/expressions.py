@@ -39,7 +39,7 @@ RETURN CASE WHEN d IS NULL OR d = 0 OR n IS NULL THEN NULL
 _registered: set[str] = set()
 
 
-def _ensure_half_up_ratio() -> None:
+def register_half_up_ratio() -> None:
     """Register the rounding function once per session (temporary functions are session-scoped)."""
     spark = SparkSession.getActiveSession()
     key = spark._jsparkSession.sessionUUID()
@@ -61,7 +61,7 @@ def round_ratio(num: Column | str, den: Column | str, scale: int, dtype: str | N
     """
     if inline:
         return _round_ratio_inline(num, den, scale, dtype)
-    _ensure_half_up_ratio()
+    register_half_up_ratio()
     out = F.call_function(
         "salescope_half_up_ratio", col(num).cast("decimal(38,6)"), col(den).cast("decimal(38,6)"), F.lit(scale)
     )

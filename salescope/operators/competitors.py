@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from salescope.functions.expressions import as_date, round_ratio
-from salescope.functions.sqltext import BEST_RANK_LISTINGS, cents, half_up
+from salescope.functions.expressions import as_date, round_ratio, week_start
+from salescope.functions.sqltext import BEST_RANK_LISTINGS, CURRENT_PRODUCT_SALES, cents, half_up
 from salescope.operators.ranking import number_rows
+from salescope.operators.trends import pearson
 
 DEFAULT_AS_OF = "2026-02-13"
 DEFAULT_SOURCE = "dealmarket"
@@ -39,17 +40,23 @@ def competitor_changes(listings: DataFrame, as_of: str | dt.date = DEFAULT_AS_OF
     Both sides are filtered to their crawl date before the left join. A new
     listing has changes of 0; a null current rank gives a null rank change.
     """
-    d = as_date(as_of)
-    y, p = d - dt.timedelta(days=1), d - dt.timedelta(days=8)
-    cur = listings.filter(F.col("crawl_date") == F.lit(y))
-    prev = listings.filter(F.col("crawl_date") == F.lit(p)).select(
+    y = as_date(as_of) - dt.timedelta(days=1)
+    both = listings.filter(F.col("crawl_date").isin(F.lit(y), F.lit(y - dt.timedelta(days=7))))
+    return weekly_listing_changes(both, marker).filter(F.col("crawl_date") == F.lit(y)).drop("crawl_date")
+
+
+def weekly_listing_changes(listings: DataFrame, marker: str = DEFAULT_OWN_MARKER) -> DataFrame:
+    """:func:`competitor_changes` of every crawl date against the crawl seven days before, keyed by crawl_date too."""
+    cur = listings
+    prev = listings.select(
+        F.date_add("crawl_date", 7).alias("crawl_date"),
         *LISTING,
         F.col("price").alias("prev_price"),
         F.col("ranking").alias("prev_ranking"),
         F.col("review_count").alias("prev_reviews"),
         F.col("avg_rating").alias("prev_rating"),
     )
-    j = cur.join(prev, LISTING, "left")
+    j = cur.join(prev, ["crawl_date", *LISTING], "left")
     has_prev = F.col("prev_price").isNotNull()
     change = F.when(has_prev, F.col("price") - F.col("prev_price")).otherwise(F.lit(0))
     pct = F.when(has_prev & (F.col("prev_price") > 0), round_ratio(change * 100, F.col("prev_price"), 1)).otherwise(F.lit(0))
@@ -59,6 +66,7 @@ def competitor_changes(listings: DataFrame, as_of: str | dt.date = DEFAULT_AS_OF
         .otherwise(F.col("prev_ranking") - F.col("ranking"))
     )
     return j.select(
+        "crawl_date",
         "source",
         "product_name",
         "category",
@@ -434,3 +442,48 @@ m AS (
 )
 SELECT n.product_name, COALESCE(m.brand, 'other') AS tagged_brand FROM n LEFT JOIN m USING (product_name)
 """
+
+
+def price_sales_correlation(
+    listings: DataFrame, own_brands: DataFrame, fact: DataFrame, products: DataFrame, source: str = DEFAULT_SOURCE, min_weeks: int = 3
+) -> DataFrame:
+    """Whether a brand's weekly revenue in a category moves with the competitors' mean price there.
+
+    ``listings`` are raw snapshots of all sources, ``fact`` current product
+    sales. A listing counts once per crawl date, name and price. Both sides
+    are reduced to one row per week before they meet, so the join is small.
+    Pairs of brand and category with fewer than ``min_weeks`` common weeks
+    are left out; ``r`` is null when either series is constant.
+    """
+    rivals = listings.filter((F.col("source") == source) & (F.col("price") > 0)).join(own_brands.select("brand").distinct(), "brand", "left_anti")
+    offers = rivals.select("category", "crawl_date", "product_name", "price").distinct()
+    prices = offers.groupBy("category", week_start("crawl_date").alias("week")).agg(
+        # a quotient of whole numbers, so equal means are equal doubles
+        ((F.sum("price") * 100).cast("double") / (F.count("price") * 100)).alias("x")
+    )
+    known = products.filter(F.col("category").isNotNull()).select("product_id", "brand", "category")
+    own = fact.join(known, "product_id").groupBy("brand", "category", week_start("sale_date").alias("week")).agg(
+        F.sum("revenue").cast("double").alias("y")
+    )
+    pairs = own.join(prices, ["category", "week"])
+    return (
+        pairs.groupBy("brand", "category")
+        .agg(F.count(F.lit(1)).alias("weeks"), pearson(F.col("x"), F.col("y")).alias("r"), F.avg("x").alias("mean_price"))
+        .filter(F.col("weeks") >= min_weeks)
+    )
+
+
+PRICE_SALES_CORRELATION_SQL = f"""
+WITH offers AS (
+  SELECT DISTINCT category, crawl_date, product_name, price FROM market_competitors
+  WHERE source = 'dealmarket' AND price > 0 AND brand NOT IN (SELECT brand FROM brand_keywords WHERE is_own)
+),
+x AS (SELECT category, date_trunc('week', crawl_date) AS week, sum(price)::DOUBLE / count(*) AS x FROM offers GROUP BY ALL),
+y AS (
+  SELECT brand, category, date_trunc('week', sale_date) AS week, sum(revenue)::DOUBLE AS y
+  FROM {CURRENT_PRODUCT_SALES} f JOIN products USING (product_id) WHERE category IS NOT NULL GROUP BY ALL
+)
+SELECT brand, category, count(*) AS weeks,
+       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS r, avg(x) AS mean_price
+FROM x JOIN y USING (category, week) GROUP BY brand, category HAVING count(*) >= 3
+"""

@@ -83,9 +83,9 @@ def channel_breakdown(sales: DataFrame, start: str | dt.date, end: str | dt.date
     return per_brand.select("brand", _breakdown(F.col("channels"), F.col("total"), with_orders).alias("channel_breakdown"))
 
 
-def _day_kpis(day_rows: DataFrame, with_breakdown: bool) -> DataFrame:
-    """Per brand totals of one day's rows, channel-level first so the breakdown needs no second scan."""
-    per_channel = day_rows.groupBy("brand", "channel").agg(
+def _day_kpis(day_rows: DataFrame, with_breakdown: bool, by: tuple[str, ...] = ("brand",)) -> DataFrame:
+    """Totals per ``by`` of one day's rows, channel-level first so the breakdown needs no second scan."""
+    per_channel = day_rows.groupBy(*by, "channel").agg(
         F.sum("revenue").alias("revenue"),
         F.sum("orders").alias("orders"),
         F.sum("quantity_sold").alias("quantity"),
@@ -102,7 +102,7 @@ def _day_kpis(day_rows: DataFrame, with_breakdown: bool) -> DataFrame:
     if with_breakdown:
         item = F.struct("channel", "revenue", "orders")
         aggs.append(F.collect_list(F.when(F.col("revenue") > 0, item)).alias("_channels"))
-    out = per_channel.groupBy("brand").agg(*aggs)
+    out = per_channel.groupBy(*by).agg(*aggs)
     out = out.withColumns(
         {
             "avg_conversion_rate": round_ratio_or_zero(F.col("total_orders") * 100, "total_visitors", 2, "decimal(10,2)"),
@@ -133,6 +133,11 @@ def brand_kpis(sales: DataFrame, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFr
     )
 
 
+def daily_brand_kpis(sales: DataFrame) -> DataFrame:
+    """:func:`brand_kpis` of every day, keyed by (sale_date, brand); a filter on the day reaches the scan."""
+    return _day_kpis(sales, with_breakdown=True, by=("sale_date", "brand"))
+
+
 def brand_kpis_last_week(sales: DataFrame, as_of: str | dt.date = DEFAULT_AS_OF) -> DataFrame:
     """:func:`brand_kpis` for the comparison day, as_of - 8."""
     return brand_kpis(sales, as_date(as_of) - dt.timedelta(days=7))

@@ -88,6 +88,22 @@ def top_products(fact: DataFrame, products: DataFrame, as_of: str | dt.date = DE
     )
 
 
+def daily_product_ranks(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """The rows of :func:`top_products` for every day and rank, keyed by sale_date too.
+
+    Filters on the day and on ``revenue_rank <= k`` are meant to follow: the
+    first reaches the scan, the second lets each task keep its best k rows.
+    """
+    rows = fact.filter(F.col("revenue") > 0).join(products.select("product_id", "brand", "product_name"), "product_id")
+    totals = rows.groupBy("sale_date").agg(F.sum("revenue").alias("day_revenue"))
+    rank = F.rank().over(Window.partitionBy("sale_date").orderBy(F.col("revenue").desc()))
+    return (
+        rows.withColumn("revenue_rank", rank.cast("bigint"))
+        .join(totals, "sale_date")
+        .withColumn("share_pct", round_ratio(F.col("revenue") * 100, F.col("day_revenue"), 1, "decimal(5,1)"))
+    )
+
+
 _DAY_ROWS = f"""
 WITH day AS (
   SELECT f.*, p.brand, p.product_name FROM {CURRENT_PRODUCT_SALES} f JOIN products p USING (product_id)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from salescope.schemas import CHANNEL_CODES
+from salescope.operators.shaping import coerce_types
+from salescope.schemas import BRAND_DAILY_SALES, CHANNEL_CODES
 
 SALES_MEASURES = ["revenue", "orders", "quantity_sold", "visitors", "conversion_rate", "ad_spend", "roas"]
 SALES_KEY = ["sale_date", "brand", "channel"]
@@ -93,6 +95,51 @@ def sales_constraint_violations(sales: DataFrame, fact: DataFrame, products: Dat
     return counts, quarantine
 
 
+MAX_BRAND = 20
+
+
+def clean_sales(feed: DataFrame, loaded: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(clean sales table, rejected rows with their ``reasons``) of a raw sales feed, whose columns may be text.
+
+    Measures that are missing or cannot be read become 0. A row is rejected
+    when a date cannot be read, its channel is not a listed code or its brand
+    is missing or too long. Of a key's valid rows the newest gives all
+    measures; ``created_at`` is the earliest load stamp. ``loaded`` is the
+    table of an earlier load to merge with: parts may come in any order, and
+    more than once.
+    """
+    raw = F.to_json(F.struct(*[F.col(c) for c in feed.columns]))
+    typed = coerce_types(feed.withColumn("_raw", raw), T.StructType([*BRAND_DAILY_SALES.fields, T.StructField("_raw", T.StringType())]))
+    reasons = F.array_compact(
+        F.array(
+            F.when(F.col("sale_date").isNull() | F.col("updated_at").isNull(), F.lit("date")),
+            F.when(~F.coalesce(F.col("channel").isin(list(CHANNEL_CODES)), F.lit(False)), F.lit("channel")),
+            F.when(F.coalesce(F.length("brand") > MAX_BRAND, F.lit(True)), F.lit("brand")),
+        )
+    )
+    measures = [F.coalesce(F.col(c), F.lit(0)).cast(BRAND_DAILY_SALES[c].dataType).alias(c) for c in SALES_MEASURES]
+    checked = typed.withColumn("reasons", reasons)
+    # rejected rows are kept as they arrived
+    rejected = checked.filter(F.size("reasons") > 0).select("reasons", F.col("_raw").alias("row"))
+    valid = checked.filter(F.size("reasons") == 0).select(*SALES_KEY, *measures, F.col("updated_at").alias("created_at"), "updated_at")
+    if loaded is not None:
+        valid = valid.unionByName(loaded.select(valid.columns))
+    newest = [F.max_by(c, "updated_at").alias(c) for c in SALES_MEASURES]
+    table = valid.groupBy(*SALES_KEY).agg(*newest, F.min("created_at").alias("created_at"), F.max("updated_at").alias("updated_at"))
+    return table, rejected
+
+
+CLEAN_SALES_SQL = f"""
+SELECT sale_date, brand, channel, arg_max(revenue, updated_at) AS revenue, arg_max(orders, updated_at) AS orders,
+       arg_max(quantity_sold, updated_at) AS quantity_sold, arg_max(COALESCE(visitors, 0), updated_at) AS visitors,
+       arg_max(COALESCE(conversion_rate, 0), updated_at) AS conversion_rate, arg_max(COALESCE(ad_spend, 0), updated_at) AS ad_spend,
+       arg_max(COALESCE(roas, 0), updated_at) AS roas, min(updated_at) AS created_at, max(updated_at) AS updated_at
+FROM brand_daily_sales
+WHERE channel IN ({", ".join(f"'{c}'" for c in CHANNEL_CODES)}) AND length(brand) <= {MAX_BRAND}
+GROUP BY sale_date, brand, channel
+"""
+
+
 def load_audit(items: DataFrame) -> DataFrame:
     """Per (source, crawl_date): items parsed, items failed, total, and whether the load is good (no failures)."""
     agg = items.groupBy("source", "crawl_date").agg(

@@ -84,7 +84,7 @@ def trend_sales_daily(
     )
 
 
-def _pearson(x: Column, y: Column) -> Column:
+def pearson(x: Column, y: Column) -> Column:
     """Sample Pearson r, null when either side is constant (no division by zero under ANSI)."""
     sx, sy = F.stddev_samp(x), F.stddev_samp(y)
     return F.when((sx == 0) | (sy == 0), F.lit(None).cast("double")).otherwise(F.covar_samp(x, y) / (sx * sy))
@@ -92,7 +92,7 @@ def _pearson(x: Column, y: Column) -> Column:
 
 def pearson_by_group(pairs: DataFrame, keys: list[str], min_n: int = 3) -> DataFrame:
     """Pearson r, two-sided p and n per group of (x, y) pairs, for groups with at least ``min_n`` pairs."""
-    agg = pairs.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("n"), _pearson(F.col("x"), F.col("y")).alias("r"))
+    agg = pairs.groupBy(*keys).agg(F.count(F.lit(1)).cast("bigint").alias("n"), pearson(F.col("x"), F.col("y")).alias("r"))
     agg = agg.filter(F.col("n") >= min_n).withColumn("p", corr_p_value("r", "n"))
     return agg.select(
         *keys,
@@ -130,7 +130,7 @@ def lag_correlations(trends: DataFrame, sales: DataFrame, max_lag: int = 7, min_
     lags = F.explode(F.sequence(F.lit(-max_lag), F.lit(max_lag))).alias("lag")
     shifted = x.select("brand", "date", "x", lags).withColumn("date", F.date_add("date", F.col("lag")))
     pairs = shifted.join(y, ["brand", "date"], "inner")
-    agg = pairs.groupBy("brand", "lag").agg(F.count(F.lit(1)).cast("bigint").alias("n"), _pearson(F.col("x"), F.col("y")).alias("r"))
+    agg = pairs.groupBy("brand", "lag").agg(F.count(F.lit(1)).cast("bigint").alias("n"), pearson(F.col("x"), F.col("y")).alias("r"))
     return agg.filter(F.col("n") >= min_pairs).select("brand", F.col("lag").cast("int").alias("lag"), "n", "r")
 
 

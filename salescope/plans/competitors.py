@@ -60,3 +60,10 @@ def snapshot_profile(spark: SparkSession, base: str) -> DataFrame:
 
 def tag_listing_brands(spark: SparkSession, base: str) -> DataFrame:
     return competitors.tag_brands(loaders.raw_listings(spark, base), loaders.brand_keywords(spark, base))
+
+
+def competitor_sales_correlation(spark: SparkSession, base: str, source: str = competitors.DEFAULT_SOURCE) -> DataFrame:
+    """Per brand and category, the correlation of weekly sales with competitors' prices."""
+    return competitors.price_sales_correlation(
+        loaders.raw_listings(spark, base), own_brands(spark, base), loaders.product_sales(spark, base), loaders.products(spark, base), source
+    )

@@ -10,7 +10,7 @@ from salescope.plans import loaders
 from salescope.plans.sinks import job_output, write_table, write_whole
 from salescope.sources import listings as src
 from salescope.sources import trend_payloads as tp
-from salescope.sources.tables import read_table
+from salescope.sources.tables import read_table, table_path
 
 
 def html_listings(spark: SparkSession, base: str, top_n: int = 10) -> DataFrame:
@@ -88,6 +88,26 @@ def listing_collect_job(spark: SparkSession, base: str, out: str | None = None,
     return spark.read.schema(merged.schema).parquet(out).select(*merged.columns)
 
 
+def sales_load_job(spark: SparkSession, base: str, out: str | None = None, loaded: str | None = None) -> DataFrame:
+    """Load the raw sales feed into the clean sales table: defaults filled, invalid rows rejected, newest version per key.
+
+    The table is written partitioned by sale_date to ``out``, the rejected
+    rows with their reasons to ``<out>_rejected`` and the numbers of rows read,
+    loaded and rejected to ``<out>_counts``. ``loaded`` names the table of an
+    earlier load to merge with, in a folder other than ``out``.
+    """
+    out = (out or job_output(spark, "sales_load_job", base)).rstrip("/")
+    # read with the file's own types: a feed may carry text columns
+    feed = spark.read.parquet(table_path(base, "brand_daily_sales"))
+    table, rejected = quality.clean_sales(feed, spark.read.parquet(loaded) if loaded else None)
+    write_whole(table, out, "sale_date")
+    write_table(rejected, f"{out}_rejected")
+    kept_out = spark.read.schema(rejected.schema).parquet(f"{out}_rejected").agg(F.count("*").alias("rows_rejected"))
+    counts = feed.agg(F.count("*").alias("rows_read")).join(kept_out)
+    write_table(counts.select("rows_read", (F.col("rows_read") - F.col("rows_rejected")).alias("rows_loaded"), "rows_rejected"), f"{out}_counts")
+    return spark.read.schema(table.schema).parquet(out).select(*table.columns)
+
+
 def sales_constraint_violations(spark: SparkSession, base: str, quarantine_out: str | None = None) -> DataFrame:
     """Violations per table and rule; the violating rows are written to a quarantine table partitioned by table and rule."""
     counts, quarantine = quality.sales_constraint_violations(

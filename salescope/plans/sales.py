@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salescope.operators import current, kpis, patterns, products
+from salescope.operators import brand_days, current, kpis, patterns, products
 from salescope.plans import loaders
 from salescope.plans.sinks import job_output, write_whole
 from salescope.sources.tables import read_table
@@ -75,6 +75,16 @@ def best_worst_channel(spark: SparkSession, base: str, start: str = "2026-02-06"
     return kpis.best_worst_channel(loaders.sales(spark, base), start, end)
 
 
+def bi_mart_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """The flat brand-day table for dashboard tools, written partitioned by day (to ``out`` or the job's default folder)."""
+    result = brand_days.brand_day_figures(
+        loaders.sales(spark, base), loaders.product_sales(spark, base), loaders.products(spark, base), loaders.trends(spark, base)
+    )
+    out = out or job_output(spark, "bi_mart_job", base)
+    write_whole(result, out, "day")
+    return spark.read.schema(result.schema).parquet(out).select(*result.columns)
+
+
 # --- products -----------------------------------------------------------------
 
 def product_sales_day(spark: SparkSession, base: str, day: str = products.DEFAULT_DAY) -> DataFrame:

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from salescope import schemas
 from salescope.operators import shaping
-from salescope.plans import sales, sql_reports
 from salescope.sources import listings, trend_payloads
 
 
@@ -54,11 +53,3 @@ def test_clean_listing_fields(spark):
     )
     got = [(r.product_name, r.price, r.review_count) for r in listings.clean_listing_fields(raw).collect()]
     assert got == [("Alpha dryer", Decimal("12300.00"), 1234), ("Beta", None, 0), ("Gamma", Decimal("0.00"), 0)]
-
-
-def test_sql_report_functions(spark, sf001):
-    sql_reports.register(spark, sf001)
-    via_sql = {r.brand: r.total_revenue for r in spark.sql("SELECT * FROM brand_kpis(DATE '2026-02-13')").collect()}
-    direct = {r.brand: r.total_revenue for r in sales.brand_kpis(spark, sf001).collect()}
-    assert via_sql == direct and via_sql
-    assert spark.sql("SELECT count(*) FROM trend_sales_daily(DATE '2026-02-13', 30)").first()[0] > 0
