@@ -16,13 +16,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.llm.hashing import mix, word_hashes
+from salescope.llm.hashing import mix, shingle_hashes, word_hashes
 from salescope.llm.support import blocks, read_input, text_bytes
 
 FEATURE_BITS = 18
 #: The model is fitted on at most so many rated documents, drawn evenly.
 RATED_DOCUMENTS = 20_000
 STEPS = 150
+#: Words in a run that counts as repeated. Single words recur the more, the longer a text is; runs hardly do by chance.
+REPEATED_WORDS = 3
 #: Weight penalty over all rows together, as from a normal prior: it matters less the more rows there are.
 PENALTY = 0.2
 #: Grades of rated documents.
@@ -42,18 +44,18 @@ class Model(NamedTuple):
 
 
 def features(texts: list[bytes]) -> list[np.ndarray]:
-    """Sorted hashed features of each text: its words, its runs of symbols, and coarse shares of symbols, capitals and repeated words."""
+    """Sorted hashed features of each text: its words, its runs of symbols, and coarse shares of symbols, capitals, repeated runs of words and doubled words."""
     words, word_at = word_hashes([t.translate(LETTERS) for t in texts])
     runs, run_at = word_hashes([t.translate(SYMBOLS) for t in texts])
     out = []
     for i, text in enumerate(texts):
         mine, marks = words[word_at[i] : word_at[i + 1]], runs[run_at[i] : run_at[i + 1]]
-        distinct = np.unique(mine)
+        distinct, repeatable = np.unique(mine), shingle_hashes(mine, REPEATED_WORDS)
         n = max(1, len(mine))
         shares = (
             len(marks) / n,
             UPPER[np.frombuffer(text, np.uint8)].sum() / max(1, len(text)),
-            1 - len(distinct) / n if n < 2000 else 0,
+            1 - len(np.unique(repeatable)) / len(repeatable) if len(repeatable) else 0,
             (mine[1:] == mine[:-1]).sum() / n,
         )
         coarse = np.array([1000 * (k + 1) + int(min(20, 20 * s)) for k, s in enumerate(shares)], np.uint64)

@@ -30,6 +30,18 @@ def test_thresholds_are_ordered_and_grades_follow_the_words():
     assert ((np.array(scores)[:, None] > model.thresholds).sum(axis=1) == grades).all()
 
 
+def test_repetition_counts_at_every_length():
+    line = b"one two three four five six seven eight nine ten "
+    short, long, very_long = op.features([line * 199, line * 201, line * 5000])
+    assert (short == long).all() and (short == very_long).all()
+    # The same words in ever new order are no repetition.
+    rng = np.random.default_rng(1)
+    words = [b"w%s" % bytes(rng.integers(97, 123, 3).astype(np.uint8)) for _ in range(3000)]
+    mixed, repeated = op.features([b" ".join(words), b" ".join(words[:1500] * 2)])
+    only = op.features([b" ".join(words[:1500])])[0]
+    assert len(np.setdiff1d(repeated, only)) == 1 and len(np.setdiff1d(repeated, mixed)) == 1
+
+
 def test_nulls_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, None, 3), (2, "", 3), (None, "a", 3)], "doc_id long, text string, grade int")
     ratings = spark.createDataFrame([(1, None), (2, 2), (2, 0)], "doc_id long, grade int")
