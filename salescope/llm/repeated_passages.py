@@ -80,7 +80,7 @@ def deal_stretches(length: int, gram: int, buckets: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False)
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             found = []
             for first, texts in blocks(batch, limit=PIECE // 4):
                 cut = [(first + i, start, piece) for i, text in enumerate(texts) for start, piece in _pieces(text, length)]
@@ -215,7 +215,8 @@ def compare_bytes(length: int, hold: int = 4 << 20):
 def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
     """Stretches ``doc_id, start, size`` (in bytes) whose every window of ``length`` bytes also starts elsewhere.
 
-    Spans of one document may overlap. ``docs`` has ``doc_id`` and the bytes ``text``.
+    Spans of one document may overlap. ``docs`` has the bytes ``text`` and a
+    ``doc_id`` that is unique and never null.
     """
     spark = docs.sparkSession
     sorted_out = stored(
@@ -264,12 +265,17 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
     documents, and overlapping matches count. Returns ``doc_id, n_bytes, spans``
     (sorted, disjoint ``start, end``), ``kept`` (the remaining bytes) and
     ``other`` (all other columns of ``docs`` as a struct), one row for each row
-    of ``docs``. Rows that repeat an id count as one document if their texts are
-    equal, and must not differ; rows without an id keep their text.
+    of ``docs``. Each row is a document of its own, whatever its id: ids may be
+    null or repeated.
     """
     other = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
-    texts = docs.select("doc_id", text_bytes().alias("text"), F.struct(*other, F.lit(None).cast("boolean").alias("_")).alias("other"))
-    spans = repeated_spans(texts, length, gram).groupBy("doc_id").agg(F.collect_list(F.struct("start", "size")).alias("spans"))
+    # Stored, as the key must be the same each time the texts are read.
+    texts = stored(
+        docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text_bytes().alias("text"), F.struct(*other, F.lit(None).cast("boolean").alias("_")).alias("other")),
+        "passage-texts",
+    )
+    found = repeated_spans(texts.select(F.col("row").alias("doc_id"), "text"), length, gram)
+    spans = found.groupBy(F.col("doc_id").alias("row")).agg(F.collect_list(F.struct("start", "size")).alias("spans"))
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -284,7 +290,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_bytes": pa.array(sizes, pa.int64()), "spans": pa.array(gone, kind), "kept": pa.array(kept, pa.binary()), "other": batch.column("other")})
 
     schema = StructType.fromDDL("doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary").add(texts.schema["other"])
-    return texts.join(spans, "doc_id", "left").mapInArrow(remove, schema)
+    return texts.join(spans, "row", "left").mapInArrow(remove, schema)
 
 
 def repeated_passages(spark: SparkSession, base: str) -> DataFrame:

@@ -77,5 +77,13 @@ def test_whole_table_equals_brute_force(spark, sf001):
     assert sorted(tuple(r) for r in op.repeated_passages(spark, sf001).collect()) == brute_force(rows, 200)
 
 
+def test_rows_without_an_id_are_documents_of_their_own(spark):
+    shared = "a passage that two of the rows share"
+    rows = [(0, "short, and own"), (None, "first: " + shared), (None, "second one> " + shared), (7, "own text of a repeated id"), (7, "another text of that id")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted((r.doc_id is None, r.kept.decode()) for r in op.remove_repeats(docs, length=20, gram=6).collect())
+    assert got == [(False, "another text of that id"), (False, "own text of a repeated id"), (False, "short, and own"), (True, "first:"), (True, "second one>")]
+
+
 def test_empty_table(spark):
     assert op.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
