@@ -4,7 +4,8 @@ Every 200-byte window is filed under the smallest hash of the 32-byte grams in
 it, so equal windows are filed alike wherever they lie. Neighbouring windows
 with the same gram form one stretch. Most stretches have a gram seen nowhere
 else and are done with; stretches that are equal as a whole repeat as a whole.
-Only the rest, where repeats begin or end, has its bytes compared: the windows
+Only the rest, where repeats begin or end, has its bytes compared (or, where very
+many stretches share a gram, its windows counted over all tasks): the windows
 that recur and can't be extended to the left alike form an enhanced suffix
 array, and a stack scan over its common prefixes outputs the tree of maximal
 repeats with all their occurrences.
@@ -28,6 +29,8 @@ LENGTH = 200
 GRAM = 32
 #: Longest run of bytes hashed at once; positions in it take the low bits of a gram's rank.
 PIECE = 1 << 21
+#: Stretches of one gram whose bytes are compared in one task. Those of a more frequent gram have their windows counted instead.
+TOGETHER = 4096
 #: A stretch of windows: its gram, the hash of its bytes, and where it lies. ``known`` marks stretches already found to repeat.
 STRETCH = np.dtype([("gram", "<u8"), ("bytes", "<u8"), ("doc", "<i8"), ("start", "<i8"), ("windows", "<u2"), ("known", "?")])
 
@@ -212,6 +215,40 @@ def compare_bytes(length: int, hold: int = 4 << 20):
     return run
 
 
+def window_places(length: int):
+    """Every window of the stretches: its gram, the hash of its bytes, and where it lies."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1024):
+                part = batch.slice(at, 1024)
+                texts = part.column("stretch").to_pylist()
+                sizes = np.array([len(t) for t in texts])
+                counts = sizes - length + 1
+                owner = np.repeat(np.arange(len(texts)), counts)
+                offset = np.arange(len(owner)) - np.repeat(np.cumsum(counts) - counts, counts)
+                first = (np.cumsum(sizes) - sizes)[owner] + offset
+                hashes = stretch_hashes(running_sums(np.frombuffer(b"".join(texts), np.uint8)), first, first + length)
+                gram, doc, start = (part.column(c).to_numpy(zero_copy_only=False)[owner] for c in ("gram", "doc_id", "start"))
+                yield pa.RecordBatch.from_pydict({"gram": pa.array(gram), "window": pa.array(hashes.view(np.int64)), "doc_id": pa.array(doc), "start": pa.array(start + offset)})
+
+    return run
+
+
+def recurring_windows(cut: DataFrame, length: int, together: int) -> DataFrame:
+    """``doc_id, start, size`` of each window that occurs more than once among the stretches ``cut``.
+
+    Counts are summed up in each task first. Windows with more than ``together``
+    places are few and go to all tasks, so no task gets all places of one.
+    """
+    places = cut.mapInArrow(window_places(length), "gram long, window long, doc_id long, start long")
+    again = stored(places.groupBy("gram", "window").agg(F.count("*").alias("n")).where("n > 1"), "passage-windows")
+    key = ["gram", "window"]
+    frequent = F.broadcast(again.where(F.col("n") > together).select(key))
+    found = places.join(frequent, key, "left_semi").unionByName(places.join(frequent, key, "left_anti").join(again.where(F.col("n") <= together), key, "left_semi"))
+    return found.select("doc_id", "start", F.lit(length).cast("long").alias("size"))
+
+
 def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
     """Stretches ``doc_id, start, size`` (in bytes) whose every window of ``length`` bytes also starts elsewhere.
 
@@ -225,26 +262,33 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
         .applyInArrow(sort_out(length), "doc_id long, start long, size long, gram long"),
         "passage-stretches",
     )
-    wanted = sorted_out.where("gram is not null").groupBy("doc_id").agg(F.collect_list(F.struct("start", "size", "gram")).alias("wanted"))
+    unsettled = sorted_out.where("gram is not null")
+    # One gram at most for every ``TOGETHER`` stretches.
+    crowded = unsettled.groupBy("gram").agg(F.count("*").alias("n")).where(F.col("n") > TOGETHER).select("gram", F.lit(True).alias("crowded"))
+    wanted = (
+        unsettled.join(F.broadcast(crowded), "gram", "left")
+        .groupBy("doc_id")
+        .agg(F.collect_list(F.struct("start", "size", "gram", F.coalesce("crowded", F.lit(False)).alias("crowded"))).alias("wanted"))
+    )
 
     def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
             for doc, text, places in zip(batch.column("doc_id").to_pylist(), batch.column("text"), batch.column("wanted").to_pylist()):
                 text = text.as_py() if places else b""
-                out.extend((p["gram"], doc, p["start"], text[p["start"] : p["start"] + p["size"]]) for p in places or ())
+                out.extend((p["gram"], doc, p["start"], text[p["start"] : p["start"] + p["size"]], p["crowded"]) for p in places or ())
             yield pa.RecordBatch.from_pydict(
-                {name: pa.array([o[k] for o in out], kind) for k, (name, kind) in enumerate((("gram", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("stretch", pa.binary())))}
+                {name: pa.array([o[k] for o in out], kind) for k, (name, kind) in enumerate((("gram", pa.int64()), ("doc_id", pa.int64()), ("start", pa.int64()), ("stretch", pa.binary()), ("crowded", pa.bool_())))}
             )
 
+    cut = stored(docs.join(wanted, "doc_id", "left").mapInArrow(cut_out, "gram long, doc_id long, start long, stretch binary, crowded boolean"), "passage-edges")
     compared = (
-        docs.join(wanted, "doc_id", "left")
-        .mapInArrow(cut_out, "gram long, doc_id long, start long, stretch binary")
+        cut.where("not crowded")
         .repartition("gram")
         .sortWithinPartitions("gram")
         .mapInArrow(compare_bytes(length), "doc_id long, start long, size long")
     )
-    return sorted_out.where("gram is null").select("doc_id", "start", "size").unionByName(compared)
+    return sorted_out.where("gram is null").select("doc_id", "start", "size").unionByName(compared).unionByName(recurring_windows(cut.where("crowded"), length, TOGETHER))
 
 
 def merge_spans(spans: list[dict]) -> list[tuple[int, int]]:

@@ -53,6 +53,28 @@ def test_removed_bytes_equal_brute_force(spark, monkeypatch, seed):
     assert summary(op.remove_repeats(docs, length=20, gram=6)) == brute_force(rows, 20)
 
 
+def test_no_task_compares_all_stretches_of_a_frequent_gram(spark, monkeypatch):
+    compare = op.compare_bytes
+
+    def watched(length):
+        def run(batches):
+            held = list(batches)
+            grams = Counter(g for b in held for g in b.column("gram").to_pylist())
+            assert max(grams.values(), default=0) <= 5
+            yield from compare(length)(iter(held))
+
+        return run
+
+    monkeypatch.setattr(op, "TOGETHER", 5, raising=False)
+    monkeypatch.setattr(op, "compare_bytes", watched)
+    rng = random.Random(5)
+    word = lambda n: "".join(rng.choice("abcdefgh") for _ in range(n))
+    passage = word(50)
+    rows = made_up_texts(4) + [(1000 + i, word(30) + passage + word(30)) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert summary(op.remove_repeats(docs, length=20, gram=6)) == brute_force(rows, 20)
+
+
 def test_long_texts_are_cut_into_overlapping_pieces():
     text = bytes(range(256)) * 3
     op_piece = op.PIECE
