@@ -14,31 +14,48 @@ from salescope.llm import exact_duplicates, language, packing, repeated_passages
 from salescope.llm.support import read_input, stored
 
 
-def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` is not in ``ids`` (nulls compare as equal)."""
-    gone = ids.select(F.col("doc_id").alias("gone_id"))
-    return docs.join(gone, docs["doc_id"].eqNullSafe(gone["gone_id"]), "left_anti")
+#: Names the row while a stage decides which rows go; ids may be null or repeated.
+ROW = "_row"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key unique to each row, stored so that it is the same in every scan."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-documents")
+
+
+def by_row(rows: DataFrame) -> DataFrame:
+    """Keyed rows with their key in place of the id, for operators that name documents by ``doc_id``."""
+    return rows.drop("doc_id").withColumnRenamed(ROW, "doc_id")
+
+
+def one_of_each(rows: DataFrame, groups: DataFrame, largest: bool) -> DataFrame:
+    """The row with the largest or smallest id of each group, a null id losing to any other. ``groups`` has a row's key and its ``group``."""
+    place = F.struct(F.col("doc_id").isNotNull() if largest else F.col("doc_id").isNull(), "doc_id", ROW)
+    best = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("group").agg((F.max if largest else F.min)(place).alias("best"))
+    return rows.join(best.select(F.col(f"best.{ROW}").alias(ROW)), ROW, "left_semi").drop(ROW)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a language; those without a letter go."""
-    found = language.classify(docs, language.train(docs))
-    return without(docs, found.where(F.col("lang_pred") == language.UNKNOWN))
+    rows = keyed(docs)
+    texts = by_row(rows)
+    model = language.train(texts)
+    gone = language.classify(texts, model).where(F.col("lang_pred") == language.UNKNOWN)
+    return rows.join(gone.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").drop(ROW)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts; of rows that repeat an id, one."""
-    found = stored(exact_duplicates.find_exact_duplicates(docs), "exact-duplicates")
-    by_id = found.groupBy("doc_id").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
-    single = without(docs, by_id.where("not kept or rows > 1"))
-    repeated = by_id.where("kept and rows > 1").select(F.col("doc_id").alias("repeated_id"))
-    return single.unionByName(docs.join(repeated, docs["doc_id"].eqNullSafe(repeated["repeated_id"]), "left_semi").dropDuplicates(["doc_id"]))
+    """One document of each group of equal texts: that with the largest id."""
+    rows = keyed(docs)
+    found = exact_duplicates.find_exact_duplicates(by_row(rows))
+    return one_of_each(rows, found.select(F.col("doc_id").alias(ROW), F.col("keep_id").alias("group")), largest=True)
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near copies: five-word shingles, similarity 0.8 or more."""
-    found = shingle_join.link_similar(docs, words=5, percent=80)
-    return without(docs, found.where("component_id <> doc_id"))
+    """One document of each group of near copies, that with the smallest id: five-word shingles, similarity 0.8 or more."""
+    rows = keyed(docs)
+    found = shingle_join.link_similar(by_row(rows), words=5, percent=80)
+    return one_of_each(rows, found.select(F.col("doc_id").alias(ROW), F.col("component_id").alias("group")), largest=False)
 
 
 def own_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

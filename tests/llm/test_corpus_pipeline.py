@@ -32,3 +32,14 @@ def test_irregular_documents(spark):
     for _, stage in corpus_pipeline.STAGES:
         empty = stored(stage(spark, empty, ""), "stage-test") if stage is not corpus_pipeline.packed_sequences else stage(spark, empty, "")
     assert empty.count() == 0
+
+
+def test_rows_with_null_or_repeated_ids_stay(spark):
+    rows = [
+        (None, "The first text without an id is about rivers.", "en"), (None, "Another one describes how bread is baked.", "en"), (None, "...", "en"),
+        (4, "Number four tells of ships and harbours.", "en"), (4, "The same number, yet a text on mountains.", "en"), (5, "Another one describes how bread is baked.", "en"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stored(stage(spark, docs, ""), "stage-test")
+    assert {tuple(r) for r in docs.collect()} == {rows[0], rows[3], rows[4], rows[5]} and docs.count() == 4
