@@ -40,6 +40,9 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     rows = keyed(docs)
     texts = by_row(rows)
     model = language.train(texts)
+    if not model.languages:
+        # Without any label all texts count as one language, so that still only those without a letter go.
+        model = language.train(texts.withColumn("lang", F.lit("any")))
     gone = language.classify(texts, model).where(F.col("lang_pred") == language.UNKNOWN)
     return rows.join(gone.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").drop(ROW)
 

@@ -43,3 +43,8 @@ def test_rows_with_null_or_repeated_ids_stay(spark):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         docs = stored(stage(spark, docs, ""), "stage-test")
     assert {tuple(r) for r in docs.collect()} == {rows[0], rows[3], rows[4], rows[5]} and docs.count() == 4
+
+
+def test_corpus_without_language_labels_stays(spark):
+    docs = spark.createDataFrame([(1, "Some words.", None), (2, "1, 2, 3", None), (3, None, None), (4, "Слова", None)], "doc_id long, text string, lang string")
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 4}
