@@ -16,13 +16,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from salescope.llm.hashing import running_sums, stretch_hashes
-from salescope.llm.support import blocks, bucket_count, read_input, stored, text_bytes
+from salescope.llm.support import blocks, bucket_count, free_name, keyed, read_input, stored, text_bytes
 from salescope.llm.shingle_join import packed
 
 LENGTH = 200
@@ -313,11 +314,9 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
     null or repeated.
     """
     other = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
-    # Stored, as the key must be the same each time the texts are read.
-    texts = stored(
-        docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", text_bytes().alias("text"), F.struct(*other, F.lit(None).cast("boolean").alias("_")).alias("other")),
-        "passage-texts",
-    )
+    row = free_name(docs, "row")
+    # A struct needs a field, also where there are no other columns.
+    texts = keyed(docs, row).select(F.col(row).alias("row"), "doc_id", text_bytes().alias("text"), F.struct(*other, F.lit(None).cast("boolean").alias(free_name(docs, "none"))).alias("other"))
     found = repeated_spans(texts.select(F.col("row").alias("doc_id"), "text"), length, gram)
     spans = found.groupBy(F.col("doc_id").alias("row")).agg(F.collect_list(F.struct("start", "size")).alias("spans"))
 
@@ -337,6 +336,21 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
     return texts.join(spans, "row", "left").mapInArrow(remove, schema)
 
 
+@F.pandas_udf(StringType())
+def kept_characters(kept: pd.Series, spans: pd.Series) -> pd.Series:
+    """The remaining bytes as text, without those of characters that a cut has split."""
+
+    def pieces(data: bytes, runs: list[dict]) -> Iterator[str]:
+        at = cut = 0
+        for run in runs:
+            size = run["start"] - cut
+            yield data[at : at + size].decode(errors="ignore")
+            at, cut = at + size, run["end"]
+        yield data[at:].decode(errors="ignore")
+
+    return pd.Series(["".join(pieces(*row)) for row in zip(kept, spans)], dtype=object)
+
+
 def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """What repeated passages of 200 bytes or more take from every document of the whole table."""
     return remove_repeats(read_input(spark, base, "documents")).select(

@@ -1,5 +1,8 @@
+import os
+
 import corpus_pipeline
-from salescope.llm.support import read_input, stored
+from salescope.llm.support import keyed, read_input, stored
+from salescope.session import work_dir
 
 
 def test_stages_keep_columns_and_reduce(spark, sf001):
@@ -48,3 +51,29 @@ def test_rows_with_null_or_repeated_ids_stay(spark):
 def test_corpus_without_language_labels_stays(spark):
     docs = spark.createDataFrame([(1, "Some words.", None), (2, "1, 2, 3", None), (3, None, None), (4, "Слова", None)], "doc_id long, text string, lang string")
     assert {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()} == {1, 4}
+
+
+def test_columns_of_any_name_and_marks_of_broken_text_stay(spark):
+    passage = "é" * 150  # an odd number of bytes before it makes a cut fall inside a character
+    rows = [(1, f"One � begins with its own words. {passage}a", 1, 2, 3, 4), (2, f"Another is quite unlike the first. �{passage}", 5, 6, 7, 8)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _ int, row int, none int, _metadata int")
+    got = {r.doc_id: r for r in corpus_pipeline.own_passages(spark, docs, "").collect()}
+    assert got[1][2:] == (1, 2, 3, 4) and got[1].text == "One � begins with its own words. a" and got[2].text == "Another is quite unlike the first. �"
+    for stage in (corpus_pipeline.distinct_texts, corpus_pipeline.distinct_contents):
+        assert sorted(tuple(r) for r in stage(spark, docs, "").collect()) == rows
+
+
+def test_row_keys_are_the_same_in_every_scan(spark, scratch_dir):
+    spark.range(1000).repartition(7).write.parquet(f"{scratch_dir}/rows")
+    rows = keyed(spark.read.parquet(f"{scratch_dir}/rows"), "key")
+    first = {r.id: r.key for r in rows.collect()}
+    assert len(set(first.values())) == 1000
+    assert first == {r.id: r.key for r in rows.where("id >= 0").repartition(3).collect()}
+
+
+def test_run_leaves_only_its_results(spark, sf001):
+    folder = work_dir(spark).removeprefix("file:")
+    before = set(os.listdir(folder))
+    assert corpus_pipeline.run(spark, sf001).count() > 0
+    names = {n.rsplit("-", 1)[0] for n in set(os.listdir(folder)) - before}
+    assert names == {"language", "exact-copies", "near-copies", "repeated-passages", "token-pieces"}
