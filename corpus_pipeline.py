@@ -11,65 +11,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.llm import exact_duplicates, language, packing, repeated_passages, shingle_join
-from salescope.llm.support import read_input, stored
+from salescope.llm.support import free_name, keyed, passing_tables, read_input, stored
 
 
-#: Names the row while a stage decides which rows go; ids may be null or repeated.
-ROW = "_row"
+class Rows:
+    """Documents with a key unique to each row while a stage decides which rows go; ids may be null or repeated."""
 
+    def __init__(self, docs: DataFrame):
+        self.columns = docs.columns
+        self.key = free_name(docs, "row")
+        self.keyed = keyed(docs, self.key)
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key unique to each row, stored so that it is the same in every scan."""
-    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed-documents")
+    def named_by_key(self) -> DataFrame:
+        """The rows with their key in place of the id, for operators that name documents by ``doc_id``."""
+        return self.keyed.drop("doc_id").withColumnRenamed(self.key, "doc_id")
 
+    def without(self, keys: DataFrame) -> DataFrame:
+        """The rows whose keys are not among those in the one column of ``keys``."""
+        return self.keyed.join(keys.toDF(self.key), self.key, "left_anti").select(self.columns)
 
-def by_row(rows: DataFrame) -> DataFrame:
-    """Keyed rows with their key in place of the id, for operators that name documents by ``doc_id``."""
-    return rows.drop("doc_id").withColumnRenamed(ROW, "doc_id")
-
-
-def one_of_each(rows: DataFrame, groups: DataFrame, largest: bool) -> DataFrame:
-    """The row with the largest or smallest id of each group, a null id losing to any other. ``groups`` has a row's key and its ``group``."""
-    place = F.struct(F.col("doc_id").isNotNull() if largest else F.col("doc_id").isNull(), "doc_id", ROW)
-    best = groups.join(rows.select(ROW, "doc_id"), ROW).groupBy("group").agg((F.max if largest else F.min)(place).alias("best"))
-    return rows.join(best.select(F.col(f"best.{ROW}").alias(ROW)), ROW, "left_semi").drop(ROW)
+    def one_of_each(self, groups: DataFrame, largest: bool) -> DataFrame:
+        """The row with the largest or smallest id of each group, a null id losing to any other. ``groups`` has a row's key and its group."""
+        place = F.struct(F.col("doc_id").isNotNull() if largest else F.col("doc_id").isNull(), "doc_id", self.key)
+        sets = groups.toDF(self.key, "group_").join(self.keyed.select(self.key, "doc_id"), self.key)
+        best = sets.groupBy("group_").agg((F.max if largest else F.min)(place).alias("best"))
+        return self.keyed.join(best.select(f"best.{self.key}"), self.key, "left_semi").select(self.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a language; those without a letter go."""
-    rows = keyed(docs)
-    texts = by_row(rows)
+    rows = Rows(docs)
+    texts = rows.named_by_key()
     model = language.train(texts)
     if not model.languages:
         # Without any label all texts count as one language, so that still only those without a letter go.
         model = language.train(texts.withColumn("lang", F.lit("any")))
-    gone = language.classify(texts, model).where(F.col("lang_pred") == language.UNKNOWN)
-    return rows.join(gone.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").drop(ROW)
+    return rows.without(language.classify(texts, model).where(F.col("lang_pred") == language.UNKNOWN).select("doc_id"))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts: that with the largest id."""
-    rows = keyed(docs)
-    found = exact_duplicates.find_exact_duplicates(by_row(rows))
-    return one_of_each(rows, found.select(F.col("doc_id").alias(ROW), F.col("keep_id").alias("group")), largest=True)
+    rows = Rows(docs)
+    return rows.one_of_each(exact_duplicates.find_exact_duplicates(rows.named_by_key()).select("doc_id", "keep_id"), largest=True)
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies, that with the smallest id: five-word shingles, similarity 0.8 or more."""
-    rows = keyed(docs)
-    found = shingle_join.link_similar(by_row(rows), words=5, percent=80)
-    return one_of_each(rows, found.select(F.col("doc_id").alias(ROW), F.col("component_id").alias("group")), largest=False)
+    rows = Rows(docs)
+    return rows.one_of_each(shingle_join.link_similar(rows.named_by_key(), words=5, percent=80).select("doc_id", "component_id"), largest=False)
 
 
 def own_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without the passages of 200 bytes or more that occur elsewhere too."""
     found = repeated_passages.remove_repeats(docs)
-    # A cut can fall inside a character; its remaining bytes go as well.
-    text = F.when(F.size("spans") > 0, F.expr("replace(make_valid_utf8(cast(kept as string)), '\\uFFFD', '')")).otherwise(F.col("kept").cast("string"))
-    cleaned = found.select("doc_id", text.alias("text"), "other.*").drop("_")
-    if "n_chars" in docs.columns:
-        cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(docs.columns)
+    values = {c: F.col("other")[c] for c in docs.columns} | {"doc_id": F.col("doc_id"), "text": repeated_passages.kept_characters("kept", "spans")}
+    cleaned = found.select(*(value.alias(c) for c, value in values.items()))
+    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cleaned
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -90,5 +87,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the ``documents`` table under ``sf_dir``."""
     docs = read_input(spark, sf_dir, "documents")
     for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        with passing_tables(spark):
+            docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"), keep=True)
     return STAGES[-1][1](spark, docs, sf_dir)
