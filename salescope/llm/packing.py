@@ -9,6 +9,7 @@ The patterns are then joined back to the documents by rank within each length.
 from __future__ import annotations
 
 import bisect
+import itertools
 import os
 import zlib
 from collections.abc import Callable, Iterator
@@ -25,7 +26,7 @@ from salescope.llm.support import read_input, stored, text_bytes
 SEQUENCE = 1024
 END_ID = 0
 PIECE_SCHEMA = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
-SLOT_SCHEMA = "length long, first_rank long, end_rank long, first_sequence long, offset long"
+SLOT_SCHEMA = "length long, first_rank long, end_rank long, first_sequence long, first_offset long, together long"
 
 
 def pack_histogram(counts: dict[int, int], size: int) -> list[tuple[list[int], int]]:
@@ -46,10 +47,14 @@ def pack_histogram(counts: dict[int, int], size: int) -> list[tuple[list[int], i
         open_packs.setdefault(total, []).append((pattern, times))
 
     for length in sorted(counts, reverse=True):
-        left, grown = counts[length], []
+        left = counts[length]
         while left:
             if not filled or filled[0] + length > size:
-                grown.append(([length], length, left))
+                # A new pack is the shortest one for the next pieces too, until it is full.
+                most = size // length
+                for pieces, times in ((most, left // most), (left % most, 1)):
+                    if pieces and times:
+                        put([length] * pieces, length * pieces, times)
                 break
             total = filled[0]
             pattern, times = open_packs[total].pop()
@@ -60,23 +65,21 @@ def pack_histogram(counts: dict[int, int], size: int) -> list[tuple[list[int], i
             if not open_packs[total]:
                 del open_packs[total]
                 filled.pop(0)
-            grown.append(([*pattern, length], total + length, used))
-        for item in grown:
-            put(*item)
+            put([*pattern, length], total + length, used)
     return done + [pack for packs in open_packs.values() for pack in packs]
 
 
-def slots(patterns: list[tuple[list[int], int]]) -> list[tuple[int, int, int, int, int]]:
-    """Where the pieces of each length go, by their rank in it: (length, first rank, end rank, first sequence, offset)."""
+def slots(patterns: list[tuple[list[int], int]]) -> list[tuple[int, int, int, int, int, int]]:
+    """Where the pieces of each length go, by their rank in it: (length, first rank, end rank, first sequence, offset, pieces of it side by side)."""
     ranks: dict[int, int] = {}
     out, sequence = [], 0
     for pattern, times in patterns:
         offset = 0
-        for length in pattern:
-            first = ranks.get(length, 0)
-            ranks[length] = first + times
-            out.append((length, first, first + times, sequence, offset))
-            offset += length
+        for length, run in itertools.groupby(pattern):
+            first, together = ranks.get(length, 0), len(list(run))
+            ranks[length] = first + times * together
+            out.append((length, first, ranks[length], sequence, offset, together))
+            offset += length * together
         sequence += times
     return out
 
@@ -124,7 +127,9 @@ def pack_pieces(pieces: DataFrame, size: int = SEQUENCE) -> DataFrame:
     # At most a few slots for each of ``size`` lengths.
     return (
         ranked.join(F.broadcast(where), (ranked["length"] == where["length"]) & (F.col("rank") >= F.col("first_rank")) & (F.col("rank") < F.col("end_rank")))
-        .withColumn("sequence_id", F.col("first_sequence") + F.col("rank") - F.col("first_rank"))
+        .withColumn("place", F.col("rank") - F.col("first_rank"))
+        .withColumn("sequence_id", F.col("first_sequence") + F.expr("place div together"))
+        .withColumn("offset", F.col("first_offset") + F.expr("place % together") * ranked["length"])
         .select(*(ranked[c] for c in pieces.columns), "sequence_id", "offset")
     )
 

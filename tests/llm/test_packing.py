@@ -38,6 +38,25 @@ def test_histogram_places_every_piece():
     assert placed == counts
 
 
+def test_equal_lengths_share_packs():
+    for counts, size in (({300: 9000}, 1024), ({10: 10_000}, 1024), ({700: 50, 300: 90, 7: 1000}, 1024)):
+        patterns = op.pack_histogram(counts, size)
+        filled = sum(length * n for length, n in counts.items())
+        assert sum(times for _, times in patterns) * size < filled * 1.16
+        where, seen = op.slots(patterns), {}
+        for length, first, end, *_ in where:
+            seen.setdefault(length, []).append((first, end))
+        for length, n in counts.items():
+            ranges = sorted(seen[length])
+            assert ranges[0][0] == 0 and ranges[-1][1] == n and all(a[1] == b[0] for a, b in zip(ranges, ranges[1:]))
+
+
+def test_many_short_documents(spark):
+    docs = spark.range(4000).selectExpr("id AS doc_id", "'one two three' AS text")
+    rows = op.pack_documents(docs, op.vocabulary_encoder(docs), 64).collect()
+    assert len(rows) == 4000 and check_sequences(rows, 64) < 0.05
+
+
 def test_ids_equal_the_tokenizer_and_padding_is_small(spark, sf001):
     docs = read_input(spark, sf001, "documents")
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
