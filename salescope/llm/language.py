@@ -8,7 +8,6 @@ texts from these similarities, in batched matrix products.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -27,7 +26,6 @@ FEATURES = 1 << 13
 TEXTS_PER_LANGUAGE = 300
 LANDMARKS_PER_LANGUAGE = 24
 RIDGE = 1e-2
-LETTER = re.compile(r"[^\W\d_]")
 
 
 class Model(NamedTuple):
@@ -95,7 +93,7 @@ def classify(docs: DataFrame, model: Model) -> DataFrame:
             for _, texts in blocks(batch, limit=1 << 20):
                 for at in range(0, len(texts), 256):
                     part = texts[at : at + 256]
-                    spoken = [bool(languages) and LETTER.search(t.decode()) is not None for t in part]
+                    spoken = [bool(languages) and any(map(str.isalpha, t.decode())) for t in part]
                     values = (presence(part) @ landmarks.T) @ weights if languages else np.zeros((len(part), 1))
                     best = values.argmax(axis=1)
                     names.extend(languages[b] if s else UNKNOWN for b, s in zip(best, spoken))
