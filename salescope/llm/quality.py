@@ -68,13 +68,14 @@ def _cumulative(x: np.ndarray) -> np.ndarray:
     return 0.5 * (1 + np.tanh(0.5 * x))
 
 
-def fit(rows: list[np.ndarray], grades: np.ndarray) -> Model:
+def fit(rows: list[np.ndarray], grades: np.ndarray, top: int = GOOD) -> Model:
     """Maximum likelihood with a small penalty on the weights, by Adam over all rows.
 
     P(grade > k) is the logistic function of (weights - threshold k). The
-    thresholds are a first one and positive steps, so they stay in order.
+    thresholds are a first one and positive steps, so they stay in order. There
+    is one for each grade up to ``top``, also for those that no row has.
     """
-    top = int(grades.max(initial=1))
+    top = int(grades.max(initial=top))
     weights = np.zeros(1 << FEATURE_BITS)
     if not len(rows):
         return Model(weights, np.zeros(top))

@@ -47,6 +47,40 @@ def test_nulls_and_empty_tables(spark):
     ratings = spark.createDataFrame([(1, None), (2, 2), (2, 0)], "doc_id long, grade int")
     rows = {r.doc_id: r.expected_grade for r in op.grade(docs, op.train(docs, ratings)).collect()}
     assert len(rows) == 3 and rows[1] == rows[2]
-    model = op.train(docs.limit(0), ratings.limit(0))
-    assert op.grade(docs.limit(0), model, least=1).count() == 0
-    assert op.grade(docs, model, least=1).count() == 3
+    for rated in (ratings.limit(0), ratings.where("grade = 0")):
+        model = op.train(docs, rated)
+        assert op.grade(docs.limit(0), model).count() == 0
+        assert op.grade(docs, model).count() == 3
+
+
+def test_registered_job_grades_every_document(spark, sf001):
+    rows = op.graded_documents(spark, sf001).collect()
+    assert len(rows) == read_input(spark, sf001, "documents").count()
+    assert all(0 <= r.tail_probability <= 1 and r.kept == (r.tail_probability >= 0.5) for r in rows)
+
+
+def test_fit_beats_any_other_weights_nearby():
+    """The fitted model is a maximum of the penalised likelihood, written out from its definition."""
+    rng = np.random.default_rng(3)
+    grades = rng.integers(0, 3, 60)
+    rows = [np.unique(rng.integers(0, 5, 3) + 5 * (g if rng.random() < 0.7 else rng.integers(0, 3))) for g in grades]
+    model = op.fit(rows, grades)
+
+    def loss(weights, thresholds):
+        total = op.PENALTY * (weights**2).sum() / 2
+        for own, g in zip(rows, grades):
+            passed = [1.0, *(1 / (1 + np.exp(t - weights[own].sum())) for t in thresholds), 0.0]
+            total -= np.log(passed[g] - passed[g + 1])
+        return total
+
+    best = loss(model.weights.astype(float), model.thresholds)
+    for k in range(15):
+        for step in (-0.3, 0.3):
+            changed = model.weights.astype(float)
+            changed[k] += step
+            assert loss(changed, model.thresholds) > best
+    for k in range(2):
+        for step in (-0.2, 0.2):
+            changed = model.thresholds.copy()
+            changed[k] += step
+            assert loss(model.weights.astype(float), changed) > best
