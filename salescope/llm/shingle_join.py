@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 
 from salescope.llm.components import connected_components
 from salescope.llm.hashing import mix, shingle_hashes, word_hashes
-from salescope.llm.support import blocks, bucket_count, read_input, stored, text_bytes
+from salescope.llm.support import blocks, bucket_count, read_input, small_batches, stored, text_bytes
 
 #: Shingles in more than this share of the documents come last in the order. At most
 #: (mean set size / share) shingles can be so frequent, whatever the corpus size.
 FREQUENT_SHARE = 0.001
+#: Shingles of whole texts that a task counts at once.
+COUNTED = 1 << 22
 #: Cost of scanning one inverted list, in keys written.
 SCAN_COST = 4
 #: Documents compared in one group; larger groups are cut into blocks and compared block by block.
@@ -81,21 +83,31 @@ def _sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, np.ndarray]]
 def frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
     """Sorted shingles of more than ``FREQUENT_SHARE`` of all documents, counted over every text.
 
-    A task reports what reaches that share in one of its batches; what is
-    frequent overall reaches it in some. The order needs no more precision.
+    A task reports what reaches that share in some run of ``COUNTED`` shingles; what
+    is frequent overall reaches it in some. The order needs no more precision.
     """
 
+    def often(sets: list[np.ndarray]) -> pa.RecordBatch:
+        values, counts = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.zeros(0, np.uint64),) * 2
+        many = counts > max(3, FREQUENT_SHARE * len(sets))
+        return pa.RecordBatch.from_pydict({"shingle": pa.array(values[many].view(np.int64)), "n": pa.array(counts[many].astype(np.int64))})
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, held = [], 0
         for batch in batches:
-            sets = [s for _, s in _sets(batch, words)]
-            values, counts = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.zeros(0, np.uint64),) * 2
-            often = counts > max(3, FREQUENT_SHARE * len(sets))
-            yield pa.RecordBatch.from_pydict({"shingle": pa.array(values[often].view(np.int64)), "n": pa.array(counts[often].astype(np.int64))})
+            for _, shingles in _sets(batch, words):
+                sets.append(shingles)
+                held += len(shingles)
+                if held >= COUNTED:
+                    yield often(sets)
+                    sets, held = [], 0
+        yield often(sets)
 
     total = docs.count()
     counted = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-    often = counted.where(F.col("n") > max(3, FREQUENT_SHARE * total)).select("shingle").toPandas()
-    return np.sort(often["shingle"].to_numpy(np.int64).view(np.uint64))
+    with small_batches(docs.sparkSession):
+        frequent = counted.where(F.col("n") > max(3, FREQUENT_SHARE * total)).select("shingle").toPandas()
+    return np.sort(frequent["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
 def pack_postings(buckets: int):

@@ -27,6 +27,22 @@ def text_bytes(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string").cast("binary"), F.lit(b""))
 
 
+#: Bytes of rows that Spark hands to a Python worker at once. Its own default holds tens of MB several times over in each task.
+BATCH_BYTES = 4 << 20
+
+
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """What runs inside this block passes rows to Python in batches of ``BATCH_BYTES``."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(BATCH_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 #: Tables written inside ``passing_tables``, for each block that is open.
 _passing: list[list[str]] = []
 
@@ -40,7 +56,8 @@ def stored(df: DataFrame, label: str, keep: bool = False) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{work_dir(spark)}/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    with small_batches(spark):
+        df.write.parquet(path)
     if _passing and not keep:
         _passing[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)
