@@ -77,6 +77,17 @@ def train(docs: DataFrame) -> Model:
     return fit([bytes(r.text) for r in rows], [r.lang for r in rows])
 
 
+def _predict(texts: list[bytes], model: Model) -> Iterator[tuple[str, float]]:
+    """Language and score of each text."""
+    languages, landmarks, weights = model
+    for at in range(0, len(texts), 256):
+        part = texts[at : at + 256]
+        spoken = [bool(languages) and any(map(str.isalpha, t.decode())) for t in part]
+        values = (presence(part) @ landmarks.T) @ weights if languages else np.zeros((len(part), 1))
+        for v, best, s in zip(values, values.argmax(axis=1), spoken):
+            yield (languages[best], float(min(1, max(0, v[best])))) if s else (UNKNOWN, 0.0)
+
+
 def classify(docs: DataFrame, model: Model) -> DataFrame:
     """Predict the language of each whole text, from the text alone.
 
@@ -87,22 +98,27 @@ def classify(docs: DataFrame, model: Model) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages, landmarks, weights = shared.value
         for batch in batches:
-            names, scores = [], []
-            for _, texts in blocks(batch, limit=1 << 20):
-                for at in range(0, len(texts), 256):
-                    part = texts[at : at + 256]
-                    spoken = [bool(languages) and any(map(str.isalpha, t.decode())) for t in part]
-                    values = (presence(part) @ landmarks.T) @ weights if languages else np.zeros((len(part), 1))
-                    best = values.argmax(axis=1)
-                    names.extend(languages[b] if s else UNKNOWN for b, s in zip(best, spoken))
-                    scores.extend(float(min(1, max(0, v[b]))) if s else 0.0 for v, b, s in zip(values, best, spoken))
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "lang_pred": pa.array(names, pa.string()), "score": pa.array(scores, pa.float64())})
+            found = [f for _, texts in blocks(batch, limit=1 << 20) for f in _predict(texts, shared.value)]
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "lang_pred": pa.array([f[0] for f in found], pa.string()), "score": pa.array([f[1] for f in found], pa.float64())})
 
     return docs.select("doc_id", text_bytes().alias("text")).mapInArrow(run, "doc_id long, lang_pred string, score double")
 
 
+def with_language(docs: DataFrame, model: Model) -> DataFrame:
+    """The rows of ``docs``, unchanged, whose text has a language by ``model``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    text = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pa.RecordBatch.from_arrays([batch.column(text).cast(pa.binary()).fill_null(b"")], ["text"])
+            found = [language != UNKNOWN for _, part in blocks(texts, limit=1 << 20) for language, _ in _predict(part, shared.value)]
+            yield batch.filter(pa.array(found, pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(doc_id: Column) -> Column:
     """A fixed quarter of the documents, which no model learns from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(False))

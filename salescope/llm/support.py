@@ -19,6 +19,7 @@ BLOCK_BYTES = 2 << 20
 
 def read_input(spark: SparkSession, base: str, name: str) -> DataFrame:
     """The Parquet table ``name`` under the folder ``base``."""
+    use_small_batches(spark)
     return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
@@ -31,16 +32,11 @@ def text_bytes(column: str = "text") -> Column:
 BATCH_BYTES = 4 << 20
 
 
-@contextmanager
-def small_batches(spark: SparkSession) -> Iterator[None]:
-    """What runs inside this block passes rows to Python in batches of ``BATCH_BYTES``."""
+def use_small_batches(spark: SparkSession) -> None:
+    """Pass rows to Python in batches of ``BATCH_BYTES`` from now on, unless the session's own setting was changed."""
     name = "spark.sql.execution.arrow.maxBytesPerBatch"
-    before = spark.conf.get(name)
-    spark.conf.set(name, str(BATCH_BYTES))
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
+    if spark.conf.get(name) in ("64MB", "67108864", "67108864b"):
+        spark.conf.set(name, str(BATCH_BYTES))
 
 
 #: Tables written inside ``passing_tables``, for each block that is open.
@@ -56,8 +52,8 @@ def stored(df: DataFrame, label: str, keep: bool = False) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{work_dir(spark)}/{label}-{uuid.uuid4().hex}"
-    with small_batches(spark):
-        df.write.parquet(path)
+    use_small_batches(spark)
+    df.write.parquet(path)
     if _passing and not keep:
         _passing[-1].append(path)
     return spark.read.schema(df.schema).parquet(path)
@@ -88,6 +84,7 @@ def keyed(docs: DataFrame, key: str) -> DataFrame:
     It is the row's place in its file. Rows that don't come straight from files
     are stored first.
     """
+    use_small_batches(docs.sparkSession)
     try:
         place = docs.metadataColumn("_metadata")
         placed = docs.withColumns({f"{key}_file": place["file_path"], f"{key}_place": place["row_index"]})
