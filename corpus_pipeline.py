@@ -26,10 +26,6 @@ class Rows:
         """The rows with their key in place of the id, for operators that name documents by ``doc_id``."""
         return self.keyed.drop("doc_id").withColumnRenamed(self.key, "doc_id")
 
-    def without(self, keys: DataFrame) -> DataFrame:
-        """The rows whose keys are not among those in the one column of ``keys``."""
-        return self.keyed.join(keys.toDF(self.key), self.key, "left_anti").select(self.columns)
-
     def one_of_each(self, groups: DataFrame, largest: bool) -> DataFrame:
         """The row with the largest or smallest id of each group, a null id losing to any other. ``groups`` has a row's key and its group."""
         place = F.struct(F.col("doc_id").isNotNull() if largest else F.col("doc_id").isNull(), "doc_id", self.key)
@@ -40,13 +36,12 @@ class Rows:
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a language; those without a letter go."""
-    rows = Rows(docs)
-    texts = rows.named_by_key()
+    texts = Rows(docs).named_by_key()
     model = language.train(texts)
     if not model.languages:
         # Without any label all texts count as one language, so that still only those without a letter go.
         model = language.train(texts.withColumn("lang", F.lit("any")))
-    return rows.without(language.classify(texts, model).where(F.col("lang_pred") == language.UNKNOWN).select("doc_id"))
+    return language.with_language(docs, model)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
