@@ -16,11 +16,10 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from salescope.llm.hashing import running_sums, stretch_hashes
 from salescope.llm.support import blocks, bucket_count, free_name, keyed, read_input, stored, text_bytes
@@ -303,7 +302,7 @@ def merge_spans(spans: list[dict]) -> list[tuple[int, int]]:
     return out
 
 
-def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM, as_text: bool = False) -> DataFrame:
     """Each document's text without the bytes covered by a ``length``-byte string that also starts elsewhere in the corpus.
 
     Texts are compared as UTF-8 bytes; null counts as empty; matches never cross
@@ -311,7 +310,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
     (sorted, disjoint ``start, end``), ``kept`` (the remaining bytes) and
     ``other`` (all other columns of ``docs`` as a struct), one row for each row
     of ``docs``. Each row is a document of its own, whatever its id: ids may be
-    null or repeated.
+    null or repeated. With ``as_text``, ``kept`` is text instead of bytes, without
+    the rest of characters that a cut has split.
     """
     other = [F.col(f"`{c}`") for c in docs.columns if c not in ("doc_id", "text")]
     row = free_name(docs, "row")
@@ -329,28 +329,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, gram: int = GRAM) -> D
                 edges = [0, *(x for run in runs for x in run), len(text)]
                 sizes.append(len(text))
                 gone.append([{"start": a, "end": b} for a, b in runs])
-                kept.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])) if runs else text)
-            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_bytes": pa.array(sizes, pa.int64()), "spans": pa.array(gone, kind), "kept": pa.array(kept, pa.binary()), "other": batch.column("other")})
+                parts = [text[a:b] for a, b in zip(edges[::2], edges[1::2])]
+                kept.append("".join(p.decode(errors="ignore") for p in parts) if as_text else b"".join(parts))
+            yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_bytes": pa.array(sizes, pa.int64()), "spans": pa.array(gone, kind), "kept": pa.array(kept, pa.string() if as_text else pa.binary()), "other": batch.column("other")})
 
-    schema = StructType.fromDDL("doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept binary").add(texts.schema["other"])
+    schema = StructType.fromDDL("doc_id long, n_bytes long, spans array<struct<start:long,end:long>>, kept " + ("string" if as_text else "binary")).add(texts.schema["other"])
     return texts.join(spans, "row", "left").mapInArrow(remove, schema)
 
 
-@F.pandas_udf(StringType())
-def kept_characters(kept: pd.Series, spans: pd.Series) -> pd.Series:
-    """The remaining bytes as text, without those of characters that a cut has split."""
-
-    def pieces(data: bytes, runs: list[dict]) -> Iterator[str]:
-        at = cut = 0
-        for run in runs:
-            size = run["start"] - cut
-            yield data[at : at + size].decode(errors="ignore")
-            at, cut = at + size, run["end"]
-        yield data[at:].decode(errors="ignore")
-
-    return pd.Series(["".join(pieces(*row)) for row in zip(kept, spans)], dtype=object)
-
-
 def repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """What repeated passages of 200 bytes or more take from every document of the whole table."""
     return remove_repeats(read_input(spark, base, "documents")).select(
