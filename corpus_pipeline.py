@@ -58,8 +58,8 @@ def distinct_contents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def own_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Texts without the passages of 200 bytes or more that occur elsewhere too."""
-    found = repeated_passages.remove_repeats(docs)
-    values = {c: F.col("other")[c] for c in docs.columns} | {"doc_id": F.col("doc_id"), "text": repeated_passages.kept_characters("kept", "spans")}
+    found = repeated_passages.remove_repeats(docs, as_text=True)
+    values = {c: F.col("other")[c] for c in docs.columns} | {"doc_id": F.col("doc_id"), "text": F.col("kept")}
     cleaned = found.select(*(value.alias(c) for c, value in values.items()))
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else cleaned
 
