@@ -37,22 +37,29 @@ def ad_efficiency(sales: DataFrame, start: str | dt.date = DEFAULT_START, end: s
     rows = sales.filter(F.col("sale_date").between(F.lit(lo), F.lit(hi)))
     spend = F.coalesce(F.col("ad_spend"), F.lit(0).cast("decimal(12,2)"))
     visitors = F.coalesce(F.col("visitors"), F.lit(0).cast("bigint"))
-    units = rows.groupBy(*UNIT).agg(
+    sums = rows.groupBy(*UNIT).agg(
         F.count(F.lit(1)).cast("bigint").alias("days"),
-        F.avg("revenue").cast("double").alias("avg_revenue"),
-        F.avg(spend).cast("double").alias("avg_ad_spend"),
-        F.avg(visitors).cast("double").alias("avg_visitors"),
-        F.avg("orders").cast("double").alias("avg_orders"),
+        F.sum("revenue").alias("_revenue"),
         F.sum(spend).cast("decimal(22,2)").alias("total_ad_spend"),
+        F.sum(visitors).alias("_visitors"),
+        F.sum("orders").alias("_orders"),
     )
-    units = units.withColumns(
-        {
-            "roas": _div0(F.col("avg_revenue"), F.col("avg_ad_spend")),
-            "cpc": _div0(F.col("avg_ad_spend"), F.col("avg_visitors")),
-            "roi": _div0(F.lit(100.0) * (F.col("avg_revenue") - F.col("avg_ad_spend")), F.col("avg_ad_spend")),
-        }
+    # Ratios come from the exact sums: means of decimals are rounded, and a ratio of 7 could miss its grade.
+    revenue, spent, visited = (F.col(c).cast("double") for c in ("_revenue", "total_ad_spend", "_visitors"))
+    roas = _div0(revenue, spent)
+    return sums.select(
+        *UNIT,
+        "days",
+        (revenue / F.col("days")).alias("avg_revenue"),
+        (spent / F.col("days")).alias("avg_ad_spend"),
+        (visited / F.col("days")).alias("avg_visitors"),
+        (F.col("_orders").cast("double") / F.col("days")).alias("avg_orders"),
+        "total_ad_spend",
+        roas.alias("roas"),
+        _div0(spent, visited).alias("cpc"),
+        _div0(F.lit(100.0) * (F.col("_revenue") - F.col("total_ad_spend")).cast("double"), spent).alias("roi"),
+        grade(roas).alias("grade"),
     )
-    return units.withColumn("grade", grade(F.col("roas")))
 
 
 def budget_reallocation(eff: DataFrame, floor: float = 0.10) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -75,17 +75,45 @@ def channel_pivot(sales: DataFrame, channels: tuple[str, ...] = CHANNEL_CODES) -
 
 
 def sales_profile(sales: DataFrame) -> DataFrame:
-    """Coverage per brand and overall (brand null): date range, distinct counts, rows and totals."""
-    return sales.rollup("brand").agg(
-        F.min("sale_date").alias("first_date"),
-        F.max("sale_date").alias("last_date"),
-        F.count_distinct("sale_date").cast("bigint").alias("days"),
-        F.count_distinct("brand").cast("bigint").alias("brands"),
-        F.count_distinct("channel").cast("bigint").alias("channels"),
-        F.count(F.lit(1)).cast("bigint").alias("row_count"),
-        F.sum("revenue").cast(MONEY).alias("revenue"),
-        F.sum("orders").cast("bigint").alias("orders"),
+    """Coverage per brand and overall (brand null): date range, distinct counts, rows and totals.
+
+    A brand's days are bits of a bitmap for each 32,768 days (about 90 years),
+    its channels a set. Both can be merged: brands' figures are added up to the
+    overall ones, and no row is copied to count distinct values.
+    """
+    day = F.unix_date("sale_date")
+    parts = sales.groupBy("brand", F.bitmap_bucket_number(day).alias("_years")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(day)).alias("_days"),
+        F.collect_set("channel").alias("_channels"),
+        *_profile_sums(F.min("sale_date"), F.max("sale_date"), F.count(F.lit(1))),
+    )
+    added = _profile_sums(F.min("first_date"), F.max("last_date"), F.sum("row_count"))
+    days = F.sum(F.bitmap_count("_days")).cast("bigint").alias("days")
+    channels = F.size(F.array_distinct(F.flatten(F.collect_list("_channels")))).cast("bigint")
+    brands = parts.groupBy("brand").agg(days, F.lit(1).cast("bigint").alias("brands"), channels.alias("channels"), *added)
+    years = parts.groupBy("_years").agg(F.bitmap_or_agg("_days").alias("_days"), *added)
+    overall = (
+        years.groupBy(F.lit(None).cast("string").alias("brand"))
+        .agg(days, *added)
+        .withColumns(
+            {
+                "brands": parts.agg(F.count_distinct("brand")).scalar(),
+                "channels": parts.select(F.explode("_channels").alias("channel")).agg(F.count_distinct("channel")).scalar(),
+            }
+        )
     )
+    columns = ["brand", "first_date", "last_date", "days", "brands", "channels", "row_count", F.col("revenue").cast(MONEY), "orders"]
+    return brands.select(*columns).unionByName(overall.select(*columns))
+
+
+def _profile_sums(first: Column, last: Column, rows: Column) -> list[Column]:
+    return [
+        first.alias("first_date"),
+        last.alias("last_date"),
+        rows.cast("bigint").alias("row_count"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("orders").cast("bigint").alias("orders"),
+    ]
 
 
 def last_n_days(sales: DataFrame, n: int = 7) -> DataFrame:

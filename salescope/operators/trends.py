@@ -193,9 +193,16 @@ def trend_momentum(trends: DataFrame, sales: DataFrame, n: int = 3) -> DataFrame
     """Rising when the mean index of the brand's last n aligned days exceeds its overall aligned mean."""
     aligned = align_series(trends, sales, by_source=False)
     latest = Window.partitionBy("brand").orderBy(F.col("date").desc())
-    ranked = aligned.withColumn("_rn", F.row_number().over(latest))
-    agg = ranked.groupBy("brand").agg(F.avg(F.when(F.col("_rn") <= n, F.col("x"))).alias("recent"), F.avg("x").alias("overall"))
-    return agg.withColumn("momentum", F.when(F.col("recent") > F.col("overall"), "rising").otherwise("falling"))
+    ranked = aligned.withColumns({"_rn": F.row_number().over(latest), "_low": F.min("x").over(Window.partitionBy("brand"))})
+    # Means of what exceeds the lowest value: exactly 0 for a series that never changes.
+    above = F.col("x") - F.col("_low")
+    agg = ranked.groupBy("brand").agg(F.min("_low").alias("_low"), F.avg(F.when(F.col("_rn") <= n, above)).alias("_recent"), F.avg(above).alias("_overall"))
+    return agg.select(
+        "brand",
+        (F.col("_low") + F.col("_recent")).alias("recent"),
+        (F.col("_low") + F.col("_overall")).alias("overall"),
+        F.when(F.col("_recent") > F.col("_overall"), "rising").otherwise("falling").alias("momentum"),
+    )
 
 
 def trend_profile(trends: DataFrame) -> DataFrame:

@@ -86,7 +86,7 @@ FROM salescope_weekly_listing_changes WHERE crawl_date = date_sub(as_of, 1)""",
             "end_date",
             "date_sub(end_date, 13)",
             "date_sub(end_date, 7)",
-            "coalesce(array_sort(channels)[0].channel, '') AS best_channel, coalesce(worst, '') AS worst_channel,",
+            "coalesce(get(array_sort(channels), 0).channel, '') AS best_channel, coalesce(worst, '') AS worst_channel,",
         ),
     ),
     "monthly_summary": (

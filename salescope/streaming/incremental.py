@@ -25,22 +25,35 @@ from salescope.plans.sinks import write_partitioned
 
 def _existing(spark: SparkSession, path: str, schema, date_col: str, dates: DataFrame) -> DataFrame | None:
     """Stored rows of the batch's dates; None before the first batch. The dates are a list, so other partitions are not read."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
+    if not _exists(spark, path):
         return None
     return spark.read.schema(schema).parquet(path).filter(F.col(date_col).isin(calendar_days(dates)))
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
+def _maintained(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A table that a stream maintains; without rows before the first file has landed."""
+    return spark.read.schema(schema).parquet(path) if _exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def calendar_days(dates: DataFrame) -> list:
     """The distinct dates of a one-column frame: one for each calendar day at most."""
     return [r[0] for r in dates.distinct().collect() if r[0] is not None]
 
 
-def read_feed(spark: SparkSession, source: str, schema) -> DataFrame:
+#: Landed files that one micro-batch takes; a backlog loads in as many batches as it needs.
+FILES_PER_BATCH = 200
+
+
+def read_feed(spark: SparkSession, source: str, schema, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A file stream over ``source``: a folder of landed files, or one file (its folder, filtered to its name)."""
     path = spark._jvm.org.apache.hadoop.fs.Path(source)
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(schema)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     if fs.getFileStatus(path).isDirectory():
         return reader.parquet(source)
     return reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
@@ -69,32 +82,25 @@ def merge_listing_batch(spark: SparkSession, batch: DataFrame, table: str) -> No
 
 
 def incremental_listing_ingest(
-    spark: SparkSession, source: str, table: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, source: str, table: str, checkpoint: str, available_now: bool = True, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Stream listing files landing under ``source`` into ``table``, partitioned by crawl_date.
 
     The result equals the batch reduction of all rows (one row per crawl,
     source and name at its best rank), whatever the split into batches.
     """
-    stream = read_feed(spark, source, schemas.MARKET_COMPETITORS)
+    stream = read_feed(spark, source, schemas.MARKET_COMPETITORS, files_per_batch)
     _run(stream, lambda df, _epoch: merge_listing_batch(spark, df, table), checkpoint, available_now)
-    return spark.read.schema(schemas.MARKET_COMPETITORS).parquet(table)
+    return _maintained(spark, table, schemas.MARKET_COMPETITORS)
 
 
 # --- daily KPI alerts -----------------------------------------------------------
 
-ALERT_ROW_COLUMNS = [
-    "brand",
-    "day",
-    "revenue",
-    "orders",
-    "prev_revenue",
-    "prev_orders",
-    "revenue_change_pct",
-    "order_change_pct",
-    "revenue_alert",
-    "order_alert",
-]
+ALERT_ROWS = (
+    "brand string, day date, revenue decimal(24,2), orders bigint, prev_revenue decimal(24,2), prev_orders bigint, "
+    "revenue_change_pct double, order_change_pct double, revenue_alert boolean, order_alert boolean"
+)
+ALERT_ROW_COLUMNS = [field.split()[0] for field in ALERT_ROWS.split(", ")]
 
 
 def daily_alert_rows(
@@ -154,17 +160,17 @@ def incremental_alerts(
     checkpoint: str,
     overrides: DataFrame | None = None,
     available_now: bool = True,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Stream sales files landing under ``source``; keep current rows and daily alert rows up to date.
 
     The alert table equals :func:`daily_alert_rows` over all current rows.
     """
-    stream = read_feed(spark, source, schemas.BRAND_DAILY_SALES)
+    stream = read_feed(spark, source, schemas.BRAND_DAILY_SALES, files_per_batch)
     if overrides is not None:
         overrides = overrides.checkpoint(eager=True)
     _run(stream, lambda df, _epoch: merge_sales_batch(spark, df, current_table, alerts_table, overrides), checkpoint, available_now)
-    alerts = spark.read.parquet(alerts_table)
-    return alerts.select(*ALERT_ROW_COLUMNS)
+    return _maintained(spark, alerts_table, ALERT_ROWS).select(*ALERT_ROW_COLUMNS)
 
 
 # Reference query (DuckDB): the alert table the stream maintains, computed in one batch.
