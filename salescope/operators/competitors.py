@@ -290,43 +290,6 @@ def snapshot_profile(raw_listings: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------------------
-# Brand tagging of listing titles.
-
-
-def tag_brands(names: DataFrame, rules: DataFrame, fallback: str = "other") -> DataFrame:
-    """Tag each distinct ``product_name`` with the brand of its first matching rule.
-
-    ``rules`` has (priority, keyword, brand); the matching keyword with the
-    smallest priority wins (substring, case-sensitive, whole name). Every name
-    is cut into its substrings of the lengths that keywords have, and these are
-    joined to the keywords, so the rules may grow like any other table. Empty
-    keywords match nothing.
-    """
-    best = (
-        rules.filter(F.length("keyword") > 0)
-        .groupBy("keyword")
-        .agg(F.min_by("brand", "priority").alias("brand"), F.min("priority").alias("priority"))
-    )
-    # the lengths are attached as a column first: a subquery may not sit inside a lambda
-    lengths = best.agg(F.collect_set(F.length("keyword"))).scalar()
-    name = F.col("product_name")
-    parts = F.transform(
-        F.filter("_lengths", lambda n: n <= F.length(name)),
-        lambda n: F.transform(F.sequence(F.lit(1), F.length(name) - n + 1), lambda i: name.substr(i, n)),
-    )
-    return (
-        names.select("product_name")
-        .filter(name.isNotNull())
-        .distinct()
-        .withColumn("_lengths", lengths)
-        .select("product_name", F.explode_outer(F.array_distinct(F.flatten(parts))).alias("keyword"))
-        .join(best, "keyword", "left")
-        .groupBy("product_name")
-        .agg(F.coalesce(F.min_by("brand", "priority"), F.lit(fallback)).alias("tagged_brand"))
-    )
-
-
 # ---------------------------------------------------------------------------
 # Reference queries (DuckDB) at the default parameters.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.operators import competitors
+from salescope.operators import brand_tags, competitors
 from salescope.plans import loaders
 
 
@@ -59,7 +59,7 @@ def snapshot_profile(spark: SparkSession, base: str) -> DataFrame:
 
 
 def tag_listing_brands(spark: SparkSession, base: str) -> DataFrame:
-    return competitors.tag_brands(loaders.raw_listings(spark, base), loaders.brand_keywords(spark, base))
+    return brand_tags.tag_brands(loaders.raw_listings(spark, base), loaders.brand_keywords(spark, base))
 
 
 def competitor_sales_correlation(spark: SparkSession, base: str, source: str = competitors.DEFAULT_SOURCE) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salescope.operators import competitors, quality
+from salescope.operators import brand_tags, quality
 from salescope.plans import loaders
+from salescope.plans.published import publish
 from salescope.plans.sinks import job_output, write_table, write_whole
 from salescope.sources import listings as src
 from salescope.sources import trend_payloads as tp
@@ -33,16 +34,15 @@ def trend_collect_counts(spark: SparkSession, base: str) -> DataFrame:
 def trend_collect_job(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
     """Merge the flattened trend responses into the trend table on its five-column key.
 
-    The merged table is written partitioned by trend_date to ``out`` (by
+    The merged table is published partitioned by trend_date at ``out`` (by
     default a folder in the shared working folder) and read back. How many
     results were parsed, matched and dropped is written beside it.
     """
     merged = tp.merge_trends(read_table(spark, base, "search_trends"), flatten_trends(spark, base))
     out = out or job_output(spark, "trend_collect_job", base)
-    merged = merged.checkpoint(eager=True)
-    write_whole(merged, out, "trend_date")
+    table = publish(merged, out, "trend_date")
     write_table(trend_collect_counts(spark, base), f"{out.rstrip('/')}_counts")
-    return spark.read.schema(merged.schema).parquet(out).select(*merged.columns)
+    return table
 
 
 def listing_items(spark: SparkSession, base: str, top_n: int = 10) -> DataFrame:
@@ -62,7 +62,7 @@ def tagged_listings(items: DataFrame, rules: DataFrame) -> DataFrame:
     Brands are looked for in the whole name, which is cut to the listing table's length afterwards.
     """
     items = items.filter(~F.col("failed"))
-    tags = competitors.tag_brands(items, rules)
+    tags = brand_tags.tag_brands(items, rules)
     tagged = items.join(tags, "product_name", "left")
     brand = F.when((F.col("tagged_brand") == "other") & F.col("mall").isNotNull(), F.col("mall")).otherwise(F.col("tagged_brand"))
     return tagged.select(
@@ -73,7 +73,7 @@ def tagged_listings(items: DataFrame, rules: DataFrame) -> DataFrame:
 def listing_collect_job(spark: SparkSession, base: str, out: str | None = None, top_n: int = 10) -> DataFrame:
     """The weekly collection run: parse both feeds, tag brands, drop invalid rows and upsert into the listing table.
 
-    The upserted listing table is written partitioned by crawl_date to ``out``
+    The upserted listing table is published partitioned by crawl_date at ``out``
     (by default a folder in the shared working folder), the load audit beside
     it, and read back.
     """
@@ -81,11 +81,10 @@ def listing_collect_job(spark: SparkSession, base: str, out: str | None = None,
     new = tagged_listings(items, loaders.brand_keywords(spark, base)).filter(
         F.col("product_name").isNotNull() & F.col("price").isNotNull() & F.col("crawl_date").isNotNull()
     )
-    merged = quality.upsert_listings(loaders.raw_listings(spark, base), new).checkpoint(eager=True)
     out = out or job_output(spark, "listing_collect_job", base)
-    write_whole(merged, out, "crawl_date")
+    table = publish(quality.upsert_listings(loaders.raw_listings(spark, base), new), out, "crawl_date")
     write_table(quality.load_audit(items), f"{out.rstrip('/')}_audit")
-    return spark.read.schema(merged.schema).parquet(out).select(*merged.columns)
+    return table
 
 
 def sales_load_job(spark: SparkSession, base: str, out: str | None = None, loaded: str | None = None) -> DataFrame:

@@ -1,6 +1,8 @@
+import random
+
 import pytest
 
-from salescope.operators import competitors
+from salescope.operators import brand_tags, competitors
 from salescope.plans import competitors as jobs
 from tests.support import assert_matches_sql
 
@@ -32,5 +34,24 @@ def test_tagging_earlier_rule_wins_and_repeated_keyword(spark):
         [(1, "Alpha", "A"), (2, "Beta", "B"), (3, "Alpha", "Z"), (4, "pha B", "C")], "priority long, keyword string, brand string"
     )
     names = spark.createDataFrame([("Beta and Alpha",), ("alpha lower",), ("xAlpha Beta",), ("Gamma",)], "product_name string")
-    got = {r.product_name: r.tagged_brand for r in competitors.tag_brands(names, rules).collect()}
+    got = {r.product_name: r.tagged_brand for r in brand_tags.tag_brands(names, rules).collect()}
     assert got == {"Beta and Alpha": "A", "alpha lower": "other", "xAlpha Beta": "A", "Gamma": "other"}
+
+
+@pytest.mark.parametrize("limits", [{}, {"keyword_bytes": 300, "name_bytes": 500}], ids=["sent out", "dealt into parts"])
+def test_tagging_equals_trying_every_rule(spark, limits):
+    rng = random.Random(4)
+    word = lambda n: "".join(rng.choice("abAB가나 .%") for _ in range(n))
+    rules = [(k, word(rng.randrange(0, 5)), f"brand{k % 7}") for k in range(120)]
+    names = [word(rng.randrange(0, 14)) for _ in range(400)] + [None, "", "long " * 200 + rules[-1][1]]
+    want = {n: next((b for _, k, b in rules if k and k in n), "other") for n in names if n is not None}
+    got = brand_tags.tag_brands(
+        spark.createDataFrame([(n,) for n in names], "product_name string"), spark.createDataFrame(rules, "priority long, keyword string, brand string"), **limits
+    ).collect()
+    assert {r.product_name: r.tagged_brand for r in got} == want and len(got) == len(want)
+
+
+def test_tagging_without_rules(spark):
+    names = spark.createDataFrame([("a",), ("a",)], "product_name string")
+    rules = spark.createDataFrame([], "priority long, keyword string, brand string")
+    assert [tuple(r) for r in brand_tags.tag_brands(names, rules).collect()] == [("a", "other")]
