@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,33 +64,24 @@ RULES = {
 }
 
 
-def violation_counts(tagged: DataFrame, table_name: str) -> DataFrame:
-    """Per rule of ``table_name``: violating rows and table rows (rules without violations included)."""
-    rules = RULES[table_name]
-    agg = tagged.agg(
-        F.count(F.lit(1)).alias("row_count"),
-        *[F.count(F.when(F.array_contains("rules", r), F.lit(1))).alias(r) for r in rules],
-    )
-    stacked = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("violations")) for r in rules]))
-    return agg.select(F.lit(table_name).alias("table_name"), stacked.alias("v"), "row_count").select(
-        "table_name", "v.rule", F.col("v.violations").cast("bigint").alias("violations"), F.col("row_count").cast("bigint")
-    )
+def sales_constraint_violations(sales: DataFrame, fact: DataFrame, products: DataFrame) -> tuple[dict[str, Observation], DataFrame]:
+    """(counts per table, rows to quarantine as (table_name, rule, row JSON)).
 
-
-def sales_constraint_violations(sales: DataFrame, fact: DataFrame, products: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(counts per table and rule, quarantined rows as (table_name, rule, row JSON))."""
+    The counts are there once the quarantined rows have been written: ``rows``
+    of the table, and the rows that break each of its ``RULES``.
+    """
     tagged = {
         "brand_daily_sales": sales_violations(sales),
         "product_daily_sales": product_sales_violations(fact, products),
         "products": product_violations(products),
     }
-    counts = None
+    counts = {name: Observation() for name in tagged}
     quarantine = None
     for name, df in tagged.items():
-        c = violation_counts(df, name)
-        counts = c if counts is None else counts.unionByName(c)
+        broken = [F.count(F.when(F.array_contains("rules", rule), F.lit(1))).alias(rule) for rule in RULES[name]]
+        seen = df.observe(counts[name], F.count(F.lit(1)).alias("rows"), *broken)
         payload = F.to_json(F.struct(*[F.col(x) for x in df.columns if x != "rules"]))
-        q = df.filter(F.size("rules") > 0).select(F.lit(name).alias("table_name"), F.explode("rules").alias("rule"), payload.alias("row"))
+        q = seen.filter(F.size("rules") > 0).select(F.lit(name).alias("table_name"), F.explode("rules").alias("rule"), payload.alias("row"))
         quarantine = q if quarantine is None else quarantine.unionByName(q)
     return counts, quarantine
 

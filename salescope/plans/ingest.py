@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from salescope.operators import brand_tags, quality
@@ -90,7 +90,7 @@ def listing_collect_job(spark: SparkSession, base: str, out: str | None = None,
 def sales_load_job(spark: SparkSession, base: str, out: str | None = None, loaded: str | None = None) -> DataFrame:
     """Load the raw sales feed into the clean sales table: defaults filled, invalid rows rejected, newest version per key.
 
-    The table is written partitioned by sale_date to ``out``, the rejected
+    The table is published partitioned by sale_date at ``out``, the rejected
     rows with their reasons to ``<out>_rejected`` and the numbers of rows read,
     loaded and rejected to ``<out>_counts``. ``loaded`` names the table of an
     earlier load to merge with, in a folder other than ``out``.
@@ -98,13 +98,15 @@ def sales_load_job(spark: SparkSession, base: str, out: str | None = None, loade
     out = (out or job_output(spark, "sales_load_job", base)).rstrip("/")
     # read with the file's own types: a feed may carry text columns
     feed = spark.read.parquet(table_path(base, "brand_daily_sales"))
-    table, rejected = quality.clean_sales(feed, spark.read.parquet(loaded) if loaded else None)
-    write_whole(table, out, "sale_date")
-    write_table(rejected, f"{out}_rejected")
-    kept_out = spark.read.schema(rejected.schema).parquet(f"{out}_rejected").agg(F.count("*").alias("rows_rejected"))
-    counts = feed.agg(F.count("*").alias("rows_read")).join(kept_out)
-    write_table(counts.select("rows_read", (F.col("rows_read") - F.col("rows_rejected")).alias("rows_loaded"), "rows_rejected"), f"{out}_counts")
-    return spark.read.schema(table.schema).parquet(out).select(*table.columns)
+    table, _ = quality.clean_sales(feed, spark.read.parquet(loaded) if loaded else None)
+    table = publish(table, out, "sale_date")
+    # Rows are counted while the rejected ones are written: one stage without a shuffle, whose tasks count once, whatever fails.
+    read, kept_out = Observation(), Observation()
+    _, rejected = quality.clean_sales(feed.observe(read, F.count(F.lit(1)).alias("rows")))
+    write_table(rejected.observe(kept_out, F.count(F.lit(1)).alias("rows")), f"{out}_rejected")
+    counts = (read.get["rows"], read.get["rows"] - kept_out.get["rows"], kept_out.get["rows"])
+    write_table(spark.createDataFrame([counts], "rows_read long, rows_loaded long, rows_rejected long"), f"{out}_counts")
+    return table
 
 
 def sales_constraint_violations(spark: SparkSession, base: str, quarantine_out: str | None = None) -> DataFrame:
@@ -112,5 +114,6 @@ def sales_constraint_violations(spark: SparkSession, base: str, quarantine_out:
     counts, quarantine = quality.sales_constraint_violations(
         read_table(spark, base, "brand_daily_sales"), read_table(spark, base, "product_daily_sales"), read_table(spark, base, "products")
     )
-    write_whole(quarantine, quarantine_out or job_output(spark, "sales_quarantine", base), "table_name", "rule")
-    return counts
+    write_whole(quarantine, quarantine_out or job_output(spark, "sales_quarantine", base), "table_name", "rule", rebalance=False)
+    rows = [(name, rule, found.get[rule], found.get["rows"]) for name, found in counts.items() for rule in quality.RULES[name]]
+    return spark.createDataFrame(rows, "table_name string, rule string, violations long, row_count long")

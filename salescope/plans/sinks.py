@@ -41,9 +41,12 @@ def write_report(df: DataFrame, path: str, **key) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def write_whole(df: DataFrame, path: str, *partition_cols: str) -> None:
-    """Write ``df`` as the whole partitioned table: partitions that it lacks are gone afterwards."""
-    df.hint("rebalance", *partition_cols).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_cols).parquet(path)
+def write_whole(df: DataFrame, path: str, *partition_cols: str, rebalance: bool = True) -> None:
+    """Write ``df`` as the whole partitioned table: partitions that it lacks are gone afterwards.
+
+    Without ``rebalance``, rows are written by the tasks that compute them, so that these can count them too.
+    """
+    (df.hint("rebalance", *partition_cols) if rebalance else df).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_cols).parquet(path)
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by: tuple[str, ...] = ()) -> None:
