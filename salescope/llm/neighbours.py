@@ -4,6 +4,12 @@ A fast pseudo-rotation (sign flips and Hadamard transforms) turns each unit
 vector, and its bucket is the nearest signed axis. Several such tables are
 kept. A query looks into the buckets of its nearest few axes in every table
 (multiprobe), and the vectors found there are ranked by exact distance.
+
+Directions alone don't tell which of two vectors of different length is nearer, so
+buckets hold vectors of similar length (a band) only. A query first looks into its
+own band. The last distance found there tells which other bands can hold nearer
+vectors, and how close in direction those must be: where they must be close, their
+buckets are probed in the same way, else all buckets of one table are.
 """
 
 from __future__ import annotations
@@ -21,6 +27,12 @@ from salescope.llm.support import read_input, stored
 TABLES = 16
 PROBES = 5
 ROTATIONS = 3
+#: The longest vectors of a band are this many times as long as its shortest.
+BAND_RATIO = 1.25
+#: Cosine with the query from which on the probed buckets find most vectors.
+NEAR_COSINE = 0.3
+#: Bucket numbers of a band are below two to this power.
+BAND_SHIFT = 40
 #: Vectors of one bucket that a task compares at once; larger buckets are dealt into several parts.
 PART_ROWS = 20_000
 
@@ -31,6 +43,20 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def length(vector: Column) -> Column:
+    """The Euclidean length, without overflow of squares."""
+    largest = F.array_max(F.transform(vector, F.abs))
+    return largest * F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + (x / largest) * (x / largest)))
+
+
+def least_cosine(size: Column, band: Column, distance: Column) -> Column:
+    """The smallest cosine that a vector of the band has with a query of length ``size`` if it is within ``distance``; over 1 if none can be."""
+    shortest, longest = (F.pow(F.lit(BAND_RATIO), band + half) / size for half in (-0.5, 0.5))
+    reach = distance / size
+    at = F.least(F.greatest(F.sqrt(F.greatest(1 - reach * reach, F.lit(0.0))), shortest), longest)
+    return (1 + at * at - reach * reach) / (2 * at)
+
+
 def rotate(vectors: np.ndarray, table: int) -> np.ndarray:
     """The table's pseudo-rotation, up to scale; the width must be a power of two."""
     signs = np.random.default_rng(table).choice([-1.0, 1.0], (ROTATIONS, vectors.shape[1]))
@@ -66,6 +92,7 @@ def _deal(tables: int, probes: int, parts: int, everywhere: bool):
                 ids = batch.column("vec_id").slice(at, 1000).to_numpy()
                 vectors = np.array(batch.column("vector").slice(at, 1000).to_pylist(), np.float64)
                 found = buckets(vectors, tables, probes)
+                found += batch.column("band").slice(at, 1000).to_numpy()[:, None] << BAND_SHIFT
                 data = np.array([v.tobytes() for v in vectors], object)
                 row = np.repeat(np.arange(len(ids)), found.shape[1] * (parts if everywhere else 1))
                 bucket = np.repeat(found.ravel(), parts) if everywhere else found.ravel()
@@ -109,32 +136,55 @@ def search(vectors: DataFrame, queries: DataFrame, count: int = 10, tables: int
 
     Both have ``vec_id`` and ``embedding``. Nearness is the smallest Euclidean
     distance in double precision, ties going to the smaller id. Vectors that are
-    null, zero, of another length than most, or hold null or non-finite components
-    take no part. Queries whose buckets hold too few vectors are compared with
-    all. Returns ``query_id, rank, vec_id, score``.
+    null, zero, of another width than most, or hold null or non-finite components
+    take no part. Queries that find too few vectors in their own buckets are
+    compared with all. Returns ``query_id, rank, vec_id, score``.
     """
-    flat = lambda df: df.select("vec_id", F.col("embedding").cast("array<double>").alias("vector")).where(F.col("vec_id").isNotNull() & usable(F.col("vector")))
+    band = F.round(F.log(F.col("length")) / float(np.log(BAND_RATIO))).cast("long")
+
+    def flat(df: DataFrame) -> DataFrame:
+        whole = df.select("vec_id", F.col("embedding").cast("array<double>").alias("vector")).where(F.col("vec_id").isNotNull() & usable(F.col("vector")))
+        return whole.withColumn("length", length(F.col("vector"))).withColumn("band", band)
+
     rows, sought = flat(vectors), flat(queries)
-    sizes = rows.groupBy(F.size("vector").alias("size")).agg(F.count("*").alias("n")).orderBy(F.desc("n"), "size").collect()
-    size, total = (sizes[0].size, sizes[0].n) if sizes else (1, 0)
-    rows, sought = rows.where(F.size("vector") == size), sought.where(F.size("vector") == size)
-    axes = 2 << max(0, (size - 1).bit_length())
+    # One row for each width and band, of which doubles allow a few thousand.
+    groups = rows.groupBy(F.size("vector").alias("width"), "band").agg(F.count("*").alias("n")).collect()
+    totals: dict[int, int] = {}
+    for group in groups:
+        totals[group.width] = totals.get(group.width, 0) + group.n
+    width, total = min(totals.items(), key=lambda item: (-item[1], item[0]), default=(1, 0))
+    bands = sorted(group.band for group in groups if group.width == width)
+    rows, sought = rows.where(F.size("vector") == width), sought.where(F.size("vector") == width)
+    axes = 2 << max(0, (width - 1).bit_length())
     parts = max(1, -(-total // (PART_ROWS * max(1, axes // 4))))
     schema = "bucket long, part long, vec_id long, vector binary"
 
     def find(asked: DataFrame, tables: int, probes: int) -> DataFrame:
-        dealt = asked.mapInArrow(_deal(tables, probes, parts, True), schema).groupBy("bucket", "part")
-        held = rows.mapInArrow(_deal(tables, 1, parts, False), schema).groupBy("bucket", "part")
-        found = dealt.cogroup(held).applyInArrow(_rank(count), "query_id long, vec_id long, score double").distinct()
+        columns = ["vec_id", "vector", "band"]
+        dealt = asked.select(columns).mapInArrow(_deal(tables, probes, parts, True), schema).groupBy("bucket", "part")
+        held = rows.select(columns).mapInArrow(_deal(tables, 1, parts, False), schema).groupBy("bucket", "part")
+        return dealt.cogroup(held).applyInArrow(_rank(count), "query_id long, vec_id long, score double")
+
+    def best(found: DataFrame) -> DataFrame:
         order = Window.partitionBy("query_id").orderBy("score", "vec_id")
-        return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
-
-    found = stored(find(sought, tables, probes), "neighbours")
-    enough = found.groupBy("query_id").agg(F.count("*").alias("n")).where(F.col("n") >= min(count, max(1, total - 1)))
-    short = sought.join(enough, sought["vec_id"] == enough["query_id"], "left_anti")
-    if total > 1 and not short.isEmpty():
-        found = found.join(enough, "query_id", "left_semi").unionByName(find(short, 1, axes))
-    return found.select("query_id", "rank", "vec_id", "score")
+        return found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count).select("query_id", "rank", "vec_id", "score")
+
+    found = stored(best(find(sought, tables, probes)), "neighbours")
+    last = found.where(F.col("rank") == min(count, max(1, total - 1))).select(F.col("query_id").alias("vec_id"), F.col("score").alias("last"))
+    elsewhere = (
+        sought.withColumnRenamed("band", "own")
+        .join(last, "vec_id", "left")
+        .withColumn("band", F.explode(F.lit(bands).cast("array<long>")))
+        .where((F.col("band") != F.col("own")) | F.col("last").isNull())
+        .withColumn("cosine", F.when(F.col("last").isNull(), -1.0).otherwise(least_cosine(F.col("length"), F.col("band"), F.col("last"))))
+        .where(F.col("cosine") <= 1 + 1e-9)
+    )
+    elsewhere = stored(elsewhere.select("vec_id", "vector", "band", "cosine"), "neighbours-elsewhere")
+    near = F.col("cosine") >= NEAR_COSINE
+    more = [find(asked, *how) for asked, how in ((elsewhere.where(near), (tables, probes)), (elsewhere.where(~near), (1, axes))) if not asked.isEmpty()]
+    for part in more:
+        found = found.select("query_id", "vec_id", "score").unionByName(part)
+    return best(found) if more else found
 
 
 def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from salescope.llm import neighbours as op
 from salescope.llm.support import read_input
@@ -33,6 +34,19 @@ def test_recall_on_the_whole_table(spark, sf01):
     assert all(len(g) == 10 for g in got.values())
 
 
+@pytest.mark.parametrize("spread", [0.3, 1.0])
+def test_recall_with_vectors_of_varied_length(spark, spread):
+    draw = np.random.default_rng(5)
+    vectors = draw.normal(size=(3000, 32))
+    vectors *= np.exp(draw.normal(size=(3000, 1)) * spread) / np.linalg.norm(vectors, axis=1, keepdims=True)
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    want = brute_force(rows, range(0, 3000, 50))
+    got = by_query(op.search(table, table.where("vec_id % 50 = 0")))
+    hits = sum(len({v for v, _ in got[q]} & {v for v, _ in want[q]}) for q in want)
+    assert hits / sum(map(len, want.values())) >= 0.9
+
+
 def test_few_vectors_ties_and_unusable_ones(spark):
     inf, nan = float("inf"), float("nan")
     rows = [(0, [1.0, 0.0, 0.0]), (1, [1.0, 0.0, 0.0]), (2, [1.0, 0.0, 0.0]), (3, [-2.0, 0.0, 0.0]), (4, [0.0, 1.0, 0.5])]
