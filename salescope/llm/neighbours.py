@@ -45,8 +45,7 @@ def usable(vector: Column) -> Column:
 
 def length(vector: Column) -> Column:
     """The Euclidean length, without overflow of squares."""
-    largest = F.array_max(F.transform(vector, F.abs))
-    return largest * F.sqrt(F.aggregate(vector, F.lit(0.0), lambda total, x: total + (x / largest) * (x / largest)))
+    return F.aggregate(vector, F.lit(0.0), F.hypot)
 
 
 def least_cosine(size: Column, band: Column, distance: Column) -> Column:
