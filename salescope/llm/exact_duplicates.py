@@ -23,6 +23,8 @@ from salescope.llm.support import read_input, stored, text_bytes
 BITS_PER_ROW = 16
 MAX_FILTER_BITS = 1 << 29
 SEGMENT_BITS = 1 << 16
+#: A text is common if it makes up more than one in so many rows.
+MOST_COMMON = 1000
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -35,25 +37,37 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _positions(column: pa.Array, bits: int) -> np.ndarray:
     """Two filter positions for each digest, one row each."""
     words = np.frombuffer(b"".join(column.to_pylist()), "<u8").reshape(-1, 4)
-    return (words[:, :2] & np.uint64(bits - 1)).astype(np.int64)
+    at = (words[:, :2] & np.uint64(bits - 1)).astype(np.int64)
+    at[at[:, 0] == at[:, 1], 1] ^= 1
+    return at
+
+
+def _is_set(packed: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Whether each place's bit is set; the first bit of a byte is its highest."""
+    return (packed[places >> 3] >> (7 - (places & 7)).astype(np.uint8)) & 1 == 1
+
+
+def _set(packed: np.ndarray, places: np.ndarray) -> None:
+    """Set the bits at ``places``, which rise."""
+    if len(places):
+        touched, first = np.unique(places >> 3, return_index=True)
+        packed[touched] |= np.bitwise_or.reduceat(np.uint8(128) >> (places & 7).astype(np.uint8), first)
 
 
 def _seen_twice(bits: int):
     """Filter pass over one task's digests: bits seen, and bits seen again, by segment."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        once, twice = np.zeros(bits, bool), np.zeros(bits, bool)
+        once, twice = np.zeros(bits // 8, np.uint8), np.zeros(bits // 8, np.uint8)
         for batch in batches:
-            at = _positions(batch.column("sha"), bits)
-            at[at[:, 0] == at[:, 1], 1] = at[at[:, 0] == at[:, 1], 0] ^ 1
-            places, counts = np.unique(at, return_counts=True)
-            twice[places[(counts > 1) | once[places]]] = True
-            once[places] = True
+            places, counts = np.unique(_positions(batch.column("sha"), bits), return_counts=True)
+            _set(twice, places[(counts > 1) | _is_set(once, places)])
+            _set(once, places)
         for segment in range(max(1, bits // SEGMENT_BITS)):
-            part = slice(segment * SEGMENT_BITS, (segment + 1) * SEGMENT_BITS)
+            part = slice(segment * SEGMENT_BITS // 8, (segment + 1) * SEGMENT_BITS // 8)
             if once[part].any():
                 yield pa.RecordBatch.from_pydict(
-                    {"segment": pa.array([segment], pa.int32()), "once": [np.packbits(once[part]).tobytes()], "twice": [np.packbits(twice[part]).tobytes()]}
+                    {"segment": pa.array([segment], pa.int32()), "once": [once[part].tobytes()], "twice": [twice[part].tobytes()]}
                 )
 
     return run
@@ -113,10 +127,7 @@ def find_exact_duplicates(docs: DataFrame, max_filter_bits: int = MAX_FILTER_BIT
     def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         twice = np.frombuffer(shared.value, np.uint8)
         for batch in batches:
-            at = _positions(batch.column("sha"), bits)
-            at[at[:, 0] == at[:, 1], 1] = at[at[:, 0] == at[:, 1], 0] ^ 1
-            # packbits stores the first bit of a byte highest.
-            hit = ((twice[at >> 3] >> (7 - (at & 7)).astype(np.uint8)) & 1).all(axis=1)
+            hit = _is_set(twice, _positions(batch.column("sha"), bits)).all(axis=1)
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(hit)], [*batch.schema.names, "maybe_repeated"])
 
     tested = digests.mapInArrow(test, "doc_id long, sha binary, row_no long, maybe_repeated boolean")
@@ -124,8 +135,11 @@ def find_exact_duplicates(docs: DataFrame, max_filter_bits: int = MAX_FILTER_BIT
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), F.lit(True).alias("kept"), "sha"
     )
     maybe = tested.where("maybe_repeated")
-    groups = maybe.groupBy("sha").agg(F.count("*").alias("group_size"), F.max(F.struct("doc_id", "row_no")).alias("best"))
-    compared = maybe.join(groups, "sha").select(
+    groups = stored(maybe.groupBy("sha").agg(F.count("*").alias("group_size"), F.max(F.struct("doc_id", "row_no")).alias("best")), "text-groups")
+    # At most MOST_COMMON groups are this large. Sent out, they spare one task all copies of a text.
+    common = F.col("group_size") * MOST_COMMON > digests.count()
+    largest = F.broadcast(groups.where(common))
+    compared = maybe.join(largest, "sha").unionByName(maybe.join(largest, "sha", "left_anti").join(groups.where(~common), "sha")).select(
         "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size", (F.col("row_no") == F.col("best.row_no")).alias("kept"), "sha"
     )
     return single.unionByName(compared).select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("sha")).alias("text_sha256"))

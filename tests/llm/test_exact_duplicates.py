@@ -23,5 +23,16 @@ def test_nulls_repeats_and_a_full_filter(spark):
     assert rows(op.find_exact_duplicates(docs, max_filter_bits=64)) == want
 
 
+def test_common_and_rare_texts_side_by_side(spark):
+    # 3,000 rows: a third one text, pairs that are too rare to be common, and single ones
+    text = lambda i: "same" if i % 3 == 0 else f"pair {i // 6}" if i % 3 == 1 else f"single {i}"
+    docs = spark.createDataFrame([(i, text(i)) for i in range(3000)], "doc_id long, text string")
+    groups = {}
+    for i in range(3000):
+        groups.setdefault(text(i), []).append(i)
+    want = [(False, i, max(groups[text(i)]), len(groups[text(i)]), i == max(groups[text(i)])) for i in range(3000)]
+    assert rows(op.find_exact_duplicates(docs)) == want
+
+
 def test_empty_table(spark):
     assert op.find_exact_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
