@@ -37,7 +37,7 @@ def test_recall_on_the_whole_table(spark, sf01):
 @pytest.mark.parametrize("spread", [0.3, 1.0])
 def test_recall_with_vectors_of_varied_length(spark, spread):
     draw = np.random.default_rng(5)
-    vectors = draw.normal(size=(3000, 32))
+    vectors = draw.normal(size=(3000, 64))
     vectors *= np.exp(draw.normal(size=(3000, 1)) * spread) / np.linalg.norm(vectors, axis=1, keepdims=True)
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
