@@ -24,8 +24,9 @@ from salescope.llm.hashing import mix, shingle_hashes, word_hashes
 from salescope.llm.support import blocks, bucket_count, read_input, stored, text_bytes
 
 #: Shingles in more than this share of the documents come last in the order. At most
-#: (mean set size / share) shingles can be so frequent, whatever the corpus size.
-FREQUENT_SHARE = 0.001
+#: (mean set size / share) shingles can be so frequent, whatever the corpus size. Documents
+#: that share a shingle just below it are compared in pairs, so the share must be small.
+FREQUENT_SHARE = 0.0001
 #: Shingles of whole texts that a task counts at once.
 COUNTED = 1 << 22
 #: Cost of scanning one inverted list, in keys written.

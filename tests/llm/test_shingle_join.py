@@ -66,3 +66,10 @@ def test_empty_table_and_null_ids(spark):
     assert op.link_similar(spark.createDataFrame([], "doc_id long, text string")).count() == 0
     docs = spark.createDataFrame([(None, "a b c d e f"), (1, "a b c d e f"), (1, "a b c d e f")], "doc_id long, text string")
     assert sorted(op.link_similar(docs).collect(), key=str) == [(1, 2, 1), (1, 2, 1), (None, 2, None)]
+
+
+def test_a_passage_that_few_share_comes_last_in_the_order(spark):
+    # made-up texts: 10 of 12,000 share a passage, the rest of each is its own
+    text = "concat(if(id < 10, 'one passage that ten texts share ', ''), 'own', id, ' own', id, 'a own', id, 'b own', id, 'c own', id, 'd')"
+    docs = spark.range(12_000).selectExpr("id AS doc_id", f"CAST({text} AS BINARY) AS text").repartition(1)
+    assert len(op.frequent_shingles(docs, 4)) == 3
