@@ -27,7 +27,7 @@ from salescope.llm.support import read_input, text_bytes
 #: How a text is split before its parts are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_EDGES = 500_000
-MAX_WORDS = 200_000
+MAX_WORDS = 500_000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -43,7 +43,17 @@ class Transducer:
         self.ranks = ranks
         self.bytes_of = {i: token for token, i in ranks.items()}
         self.start = max(ranks.values()) + 1
-        self.begun = {token[:i] for token in ranks for i in range(1, len(token))}
+        self.length = {i: len(token) for token, i in ranks.items()}
+        #: For every beginning of a token, the longest token that it begins with.
+        self.longest: dict[bytes, int | None] = {}
+        #: The longest token that each token begins with, other than itself.
+        self.shorter: dict[int, int | None] = {}
+        for token, i in ranks.items():
+            found = None
+            for end in range(1, len(token)):
+                found = self.longest[token[:end]] = ranks.get(token[:end], found)
+            self.longest[token] = i
+            self.shorter[i] = found
         self.max_edges = max_edges
         self.edges: dict[int, bool] = {}
 
@@ -67,37 +77,30 @@ class Transducer:
 
     def encode(self, data: bytes) -> list[int]:
         """Ids of one part of a split text."""
-        ranks, begun, edges, width = self.ranks, self.begun, self.edges, self.start + 1
+        longest, shorter, length, edges, width = self.longest, self.shorter, self.length, self.edges, self.start + 1
         n, at, state = len(data), 0, self.start
         out: list[int] = []
-        ways: list[list[tuple[int, int]]] = []  # at each token of ``out``, the shorter ones left to try
         closed = set()  # places from which no edges lead to the end
-        options = None
         while at < n:
-            if options is None:
-                options = []
-                for end in range(at + 1, n + 1):
-                    seen = data[at:end]
-                    if seen in ranks:
-                        options.append((end, ranks[seen]))
-                    if seen not in begun:
+            end = at + 1
+            token = None
+            while end <= n and (seen := data[at:end]) in longest:
+                token = longest[seen]
+                end += 1
+            while True:
+                if token is None:  # no edge leads on: go back and shorten the token before
+                    closed.add(at)
+                    token = out.pop()
+                    at -= length[token]
+                    state = out[-1] if out else self.start
+                elif (end := at + length[token]) not in closed:
+                    key = state * width + token
+                    known = edges.get(key)
+                    if known or known is None and self._edge(key, state, token):
                         break
-            while options:
-                end, token = options.pop()
-                if end in closed:
-                    continue
-                key = state * width + token
-                known = edges.get(key)
-                if known or known is None and self._edge(key, state, token):
-                    out.append(token)
-                    ways.append(options)
-                    at, state, options = end, token, None
-                    break
-            else:
-                closed.add(at)
-                at -= len(self.bytes_of[out.pop()])
-                options = ways.pop()
-                state = out[-1] if out else self.start
+                token = shorter[token]
+            out.append(token)
+            at, state = end, token
         return out
 
 
@@ -125,8 +128,9 @@ class PartEncoder:
         self.parts = Known(lambda part: self.transducer.encode(part.encode()))
 
     def __call__(self, text: str) -> list[int]:
-        if text[1:].isalpha():
-            return self.parts[text] if text[0] == " " or text[0].isalpha() else self._whole(text)
+        if text[1:].isalpha() and (text[0] == " " or text[0].isalpha()):
+            # one part, which the caller remembers as a word: it needs no second place here
+            return self.parts.get(text) or self.transducer.encode(text.encode())
         return self._whole(text)
 
     def _whole(self, text: str) -> list[int]:
@@ -216,6 +220,17 @@ def task_encoder(name: str, ranks: dict[bytes, int], encode_text: Callable[[dict
 _encoders: dict[tuple, Encoder] = {}
 
 
+def spelled(ids: list[bytes], words: pa.BinaryArray) -> pa.BinaryArray:
+    """The joined ``words`` of each row's packed ids."""
+    found = words.take(pa.array(np.frombuffer(b"".join(ids), "<u4")))
+    if not len(found):
+        return pa.array([b""] * len(ids), pa.binary())
+    # the words found lie one behind another, so a row's are the bytes from its first to its last
+    starts = np.frombuffer(found.buffers()[1], np.int32)
+    rows = np.cumsum([0, *(len(packed) // 4 for packed in ids)])
+    return pa.BinaryArray.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(starts[rows]), found.buffers()[2]])
+
+
 def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Encode every text and decode the ids again.
 
@@ -228,13 +243,13 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = task_encoder("transducer", shared.value, PartEncoder)
-        token = encoder.encode_text.transducer.bytes_of.__getitem__
+        bytes_of = encoder.encode_text.transducer.bytes_of
+        tokens = pa.array([bytes_of.get(i) for i in range(max(bytes_of) + 1)], pa.binary())
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
                 part = batch.slice(at, 256)
                 ids = [encoder.encode(text.as_py().decode()) for text in part.column("text")]
-                decoded = [b"".join(map(token, np.frombuffer(i, "<u4").tolist())) for i in ids]
-                yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "ids": pa.array(ids, pa.binary()), "decoded": pa.array(decoded, pa.binary())})
+                yield pa.RecordBatch.from_pydict({"doc_id": part.column("doc_id"), "ids": pa.array(ids, pa.binary()), "decoded": spelled(ids, tokens)})
 
     return docs.select("doc_id", text_bytes().alias("text")).mapInArrow(run, "doc_id long, ids binary, decoded binary")
 
@@ -243,15 +258,14 @@ def encoding_digests(encoded: DataFrame) -> DataFrame:
     """Counts and digests of ids and decoded bytes of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decimal: list[str] = []
+        decimal = pa.array([], pa.binary())
         for batch in batches:
-            counts, digests = [], []
-            for packed in batch.column("ids"):
-                ids = np.frombuffer(packed.as_py(), "<u4")
-                if len(ids) and ids.max() >= len(decimal):
-                    decimal = [str(i) for i in range(int(ids.max()) + 1)]
-                counts.append(len(ids))
-                digests.append(hashlib.sha256(" ".join(map(decimal.__getitem__, ids.tolist())).encode()).hexdigest())
+            ids = batch.column("ids").to_pylist()
+            largest = max((int(np.frombuffer(packed, "<u4").max()) for packed in ids if packed), default=-1)
+            if largest >= len(decimal):
+                decimal = pa.array([b"%d " % i for i in range(largest + 1)], pa.binary())
+            counts = [len(packed) // 4 for packed in ids]
+            digests = [hashlib.sha256(row.as_py()[:-1]).hexdigest() for row in spelled(ids, decimal)]
             decoded = [hashlib.sha256(d.as_py()).hexdigest() for d in batch.column("decoded")]
             yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "n_tokens": pa.array(counts, pa.int64()), "ids_sha256": pa.array(digests, pa.string()), "decoded_sha256": pa.array(decoded, pa.string())})
 

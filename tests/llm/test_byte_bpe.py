@@ -3,6 +3,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -77,3 +78,16 @@ def test_null_text_and_empty_table(spark):
     docs = spark.createDataFrame([(1, None, "x"), (None, "a", "y")], "doc_id long, text string, ids string")
     assert sorted((r.doc_id or 0, bytes(r.ids), bytes(r.decoded)) for r in op.encode_documents(docs, RANKS).collect()) == [(0, b"\x40\x00\x00\x00", b"a"), (1, b"", b"")]
     assert op.encode_documents(docs.limit(0), RANKS).count() == 0
+
+
+def test_words_of_letters_are_remembered_once(ranks):
+    encoder = op.Encoder(op.PartEncoder(ranks))
+    encoder.encode("these words are of letters only")
+    assert len(encoder.words) == 5 and not encoder.encode_text.parts
+
+
+def test_rows_without_ids_spell_nothing():
+    words = pa.array([b"a", b"", b"bcd"], pa.binary())
+    rows = [np.array(ids, "<u4").tobytes() for ids in ([], [2, 0], [], [1], [0, 1, 2, 2])]
+    assert op.spelled(rows, words).to_pylist() == [b"", b"bcda", b"", b"", b"abcdbcd"]
+    assert op.spelled(rows[:1], words).to_pylist() == [b""] and op.spelled([], words).to_pylist() == []
