@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from salescope.llm.byte_bpe import SPLIT_PATTERN, load_ranks, task_encoder
+from salescope.llm.byte_bpe import SPLIT_PATTERN, Encoder, load_ranks, task_encoder
 from salescope.llm.support import read_input, stored, text_bytes
 
 SEQUENCE = 1024
@@ -152,10 +152,14 @@ def library_encoder(ranks: dict[bytes, int]) -> Callable[[str], list[int]]:
 
 
 def vocabulary_encoder(docs: DataFrame, tokenizer_dir: str | None = None) -> Callable[[], Callable[[str], bytes]]:
-    """An encoder for :func:`cut_documents` from the byte-level vocabulary in ``tokenizer_dir``."""
+    """An encoder for :func:`cut_documents` from the byte-level vocabulary in ``tokenizer_dir``.
+
+    A worker process keeps the vocabulary. The words that a task has met go with
+    the task: hundreds of MB on an executor, which other steps need.
+    """
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     shared = docs.sparkSession.sparkContext.broadcast(load_ranks(os.path.join(folder, "byte_bpe_50k.tiktoken")))
-    return lambda: task_encoder("library", shared.value, library_encoder).encode
+    return lambda: Encoder(task_encoder("library", shared.value, library_encoder).encode_text).encode
 
 
 def packed_documents(spark: SparkSession, base: str) -> DataFrame:

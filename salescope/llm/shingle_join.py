@@ -81,6 +81,14 @@ def _sets(batch: pa.RecordBatch, words: int) -> Iterator[tuple[int, np.ndarray]]
             yield first + i, np.unique(shingle_hashes(hashes[starts[i] : starts[i + 1]], words))
 
 
+def repeated(values: np.ndarray, times: float) -> tuple[np.ndarray, np.ndarray]:
+    """The values that occur more than ``times`` times, and how often. ``values`` are sorted in place, which spares copies of them."""
+    values.sort()
+    apart = int(times)
+    many = np.unique(values[apart:][values[apart:] == values[: max(0, len(values) - apart)]])
+    return many, np.searchsorted(values, many, "right") - np.searchsorted(values, many)
+
+
 def frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
     """Sorted shingles of more than ``FREQUENT_SHARE`` of all documents, counted over every text.
 
@@ -89,9 +97,11 @@ def frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
     """
 
     def often(sets: list[np.ndarray]) -> pa.RecordBatch:
-        values, counts = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.zeros(0, np.uint64),) * 2
-        many = counts > max(3, FREQUENT_SHARE * len(sets))
-        return pa.RecordBatch.from_pydict({"shingle": pa.array(values[many].view(np.int64)), "n": pa.array(counts[many].astype(np.int64))})
+        documents = len(sets)
+        held = np.concatenate([np.zeros(0, np.uint64), *sets])
+        sets.clear()  # the sorted copy is all that is held from here on
+        values, counts = repeated(held, max(3, FREQUENT_SHARE * documents))
+        return pa.RecordBatch.from_pydict({"shingle": pa.array(values.view(np.int64)), "n": pa.array(counts.astype(np.int64))})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets, held = [], 0
@@ -101,7 +111,7 @@ def frequent_shingles(docs: DataFrame, words: int) -> np.ndarray:
                 held += len(shingles)
                 if held >= COUNTED:
                     yield often(sets)
-                    sets, held = [], 0
+                    held = 0
         yield often(sets)
 
     total = docs.count()

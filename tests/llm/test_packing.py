@@ -79,3 +79,10 @@ def test_nulls_repeats_and_empty_table(spark):
     assert sorted((r.doc_id or 0, r.start, r.length) for r in rows) == [(0, 0, 3), (1, 0, 1), (2, 0, 1), (2, 0, 1)]
     check_sequences(rows, 4)
     assert op.pack_documents(docs.limit(0), op.vocabulary_encoder(docs)).count() == 0
+
+
+def test_words_of_a_task_are_not_kept_after_it(spark, sf001):
+    encoder = op.vocabulary_encoder(read_input(spark, sf001, "documents"))
+    encode = encoder()
+    encode("words that only this task has met")
+    assert encode.__self__.words and not encoder().__self__.words

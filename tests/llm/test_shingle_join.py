@@ -2,6 +2,7 @@ import itertools
 import random
 import re
 
+import numpy as np
 import pytest
 
 from salescope.llm import shingle_join as op
@@ -73,3 +74,12 @@ def test_a_passage_that_few_share_comes_last_in_the_order(spark):
     text = "concat(if(id < 10, 'one passage that ten texts share ', ''), 'own', id, ' own', id, 'a own', id, 'b own', id, 'c own', id, 'd')"
     docs = spark.range(12_000).selectExpr("id AS doc_id", f"CAST({text} AS BINARY) AS text").repartition(1)
     assert len(op.frequent_shingles(docs, 4)) == 3
+
+
+@pytest.mark.parametrize("times", [3, 4.5, 200])
+def test_repeated_values_are_counted_in_place(times):
+    values = np.random.default_rng(1).integers(0, 40, 150).astype(np.uint64)
+    every, counts = np.unique(values, return_counts=True)
+    found = op.repeated(values, times)
+    assert [a.tolist() for a in found] == [every[counts > times].tolist(), counts[counts > times].tolist()]
+    assert (values[1:] >= values[:-1]).all()
