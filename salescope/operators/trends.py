trend_recommendations: reduce both feeds to daily figures once

Symptom: the search feed was scanned and shuffled twice, and its current rows were read back from the shuffle three times for the analyses behind the rules.
Evidence: on 0.06 GB of input, 611 MB of shuffle written and 880 MB read; 1245 CPU seconds a GB; 0.62 GB of disk.
Fix: search values are added up by brand, source and day, and revenue by brand and day; these small tables are checkpointed, and correlations, lags and peaks all start from them.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1290 -> 670 s, shuffle 6.81 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.53 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 5976 -> 3041 s, shuffle 43.18 -> 22.29 GB, spill 16.81 -> 8.50 GB, read 5.65 -> 3.16 GB, longest task 38 -> 34 s, peak JVM execution memory of a task 1040 -> 805 MB; with hot keys, at 1 GB of input CPU 1073 -> 730 s, shuffle 6.81 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.53 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -32,12 +32,24 @@ def _since(df: DataFrame, date_col: str, as_of: str | dt.date | None, days: int
     return df.filter(F.col(date_col) >= F.lit(as_date(as_of) - dt.timedelta(days=days)))
 
 
+def daily_sums(trends: DataFrame) -> DataFrame:
+    """Current trend values added up per (brand, source, date), with their number as ``value_count``.
+
+    The functions here that work on daily means give the same results from
+    these sums as from the current rows, and a brand's keywords no longer count
+    towards their size.
+    """
+    rows = trends.filter(F.col("trend_value").isNotNull())
+    return rows.groupBy("brand", "source", "trend_date").agg(F.sum("trend_value").alias("trend_value"), F.count("trend_value").alias("value_count"))
+
+
 def daily_trend(trends: DataFrame, by_source: bool) -> DataFrame:
-    """Mean current trend value per (brand[, source], date), nulls ignored."""
+    """Mean current trend value per (brand[, source], date), nulls ignored; ``trends`` may be :func:`daily_sums`."""
     keys = ["brand", "source", "trend_date"] if by_source else ["brand", "trend_date"]
     rows = trends.filter(F.col("trend_value").isNotNull())
+    values = F.sum("value_count") if "value_count" in trends.columns else F.count("trend_value")
     # a quotient of whole numbers (hundredths), so equal means are equal doubles and stay ties in a ranking
-    mean = (F.sum("trend_value") * 100).cast("double") / (F.count("trend_value") * 100)
+    mean = (F.sum("trend_value") * 100).cast("double") / (values * 100)
     return rows.groupBy(*keys).agg(mean.alias("x")).withColumnRenamed("trend_date", "date")
 
 

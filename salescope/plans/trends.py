@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salescope.operators import current, trends as tr
 from salescope.plans import loaders
@@ -78,6 +79,9 @@ def trend_profile(spark: SparkSession, base: str) -> DataFrame:
 
 def trend_recommendations(spark: SparkSession, base: str, days: int | None = None) -> DataFrame:
     trends, sales = _window(spark, base, days)
+    # correlations, lags and peaks all start from daily figures, so both feeds are reduced to these once
+    trends = tr.daily_sums(trends).checkpoint(eager=True)
+    sales = sales.groupBy("brand", "sale_date").agg(F.sum("revenue").alias("revenue")).checkpoint(eager=True)
     corr = tr.pearson_by_group(tr.align_series(trends, sales, by_source=True), ["brand", "source"])
     lags = tr.best_lag(tr.lag_correlations(trends, sales))
     return tr.trend_recommendations(corr, lags, tr.peak_periods(trends))

@@ -1,6 +1,7 @@
 import datetime as dt
 import math
 import os
+from decimal import Decimal
 
 import pandas as pd
 import pytest
@@ -110,3 +111,48 @@ def test_peak_periods_bridge_gaps(spark):
         (start + dt.timedelta(days=1), start + dt.timedelta(days=3), 3, (90 + 12 + 95) / 3),
         (start + dt.timedelta(days=6), start + dt.timedelta(days=6), 1, 99.0),
     ]
+
+
+TREND_ROWS = "trend_date date, brand string, product_group string, keyword string, source string, trend_value decimal(6,2), collected_at timestamp"
+SALES_ROWS = "sale_date date, brand string, channel string, revenue decimal(14,2), updated_at timestamp"
+
+
+def _odd_feeds(spark):
+    """Made-up current rows of two brands, with null brands, sources, dates, values and revenue."""
+    at = dt.datetime(2026, 2, 1)
+    days = [dt.date(2026, 1, 1) + dt.timedelta(days=i) for i in range(12)]
+    trends = [
+        (d, b, "g", k, s, None if (i + j) % 5 == 0 else Decimal(7 * i * i % 31 + j * i % 13), at)
+        for i, d in enumerate([*days, None])
+        for b in ("b1", "b2", None)
+        for j, (k, s) in enumerate([("k1", "s1"), ("k2", "s1"), ("k1", "s2"), ("k1", None)])
+    ]
+    sales = [
+        (d, b, c, None if i == 4 else Decimal(100 * (7 * i * i % 31) + 9 * i), at)
+        for i, d in enumerate([*days, None])
+        for b in ("b1", "b2", None)
+        for c in ("c1", "c2")
+        if b != "b2" or i % 3
+    ]
+    return spark.createDataFrame(trends, TREND_ROWS), spark.createDataFrame(sales, SALES_ROWS)
+
+
+def test_daily_sums_stand_in_for_current_rows(spark):
+    trends, sales = _odd_feeds(spark)
+    sums = tr.daily_sums(trends)
+    for by_source in (True, False):
+        assert_same(spark_rows(tr.daily_trend(sums, by_source)), spark_rows(tr.daily_trend(trends, by_source)), tol=0)
+    assert_same(spark_rows(tr.lag_correlations(sums, sales)), spark_rows(tr.lag_correlations(trends, sales)), [0, 1])
+    assert_same(spark_rows(tr.peak_periods(sums)), spark_rows(tr.peak_periods(trends)))
+
+
+def test_recommendations_reduce_each_feed_once(spark, scratch_dir):
+    trends, sales = _odd_feeds(spark)
+    trends.write.parquet(f"{scratch_dir}/search_trends.parquet")
+    sales.write.parquet(f"{scratch_dir}/brand_daily_sales.parquet")
+    found = jobs.trend_recommendations(spark, scratch_dir)
+    assert not found.inputFiles()  # all three rules read the stored daily figures, none the feeds again
+    corr = tr.pearson_by_group(tr.align_series(trends, sales), ["brand", "source"])
+    want = tr.trend_recommendations(corr, tr.best_lag(tr.lag_correlations(trends, sales)), tr.peak_periods(trends))
+    assert want.count() and {r.rule for r in want.collect()} >= {"advertise", "stock_up"}
+    assert_same(spark_rows(found), spark_rows(want))
