trend_signals: match search and sales days by blocks, not once for each lag

Symptom: every day of search figures was copied 15 times, once for each lag, and then shuffled to meet the sales; long series and peak thresholds were found by further joins, and the lags were worked out for two signals each.
Evidence: on 0.06 GB of input, 360 MB of shuffle written and 616 MB read; 566 CPU seconds a GB; 0.37 GB of disk.
Fix: lag_correlations joins both series by brand and block of days; counts and thresholds come from a window over each brand's days; trend_signals takes leading and coincident signals from one pass over the lags.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1008 -> 564 s, shuffle 4.10 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.53 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 4545 -> 3178 s, shuffle 26.93 -> 18.84 GB, spill 8.50 -> 8.50 GB, read 3.25 -> 3.16 GB, longest task 40 -> 34 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 795 -> 696 s, shuffle 4.16 -> 3.11 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.53 GB, longest task 12 -> 22 s, peak JVM execution memory of a task 671 -> 671 MB.

@@ -5,8 +5,8 @@ and current sales rows. Both sides are aggregated to one value per
 (brand[, source], date) *before* they are joined, so revenue is counted once
 however many keywords a brand tracks, and no join ever sees raw rows.
 Correlations are grouped aggregates (``covar_samp``, ``stddev_samp``), one
-group per brand and source; lags are a bounded fan-out of the daily series
-(2 · max_lag + 1 copies) joined to sales by date.
+group per brand and source; lags join the two daily series by brand and
+block of days.
 
 Calendar-day logic (pairs, lags, peak gaps) uses dates, never row positions.
 """
@@ -132,16 +132,20 @@ def spearman_by_group(pairs: DataFrame, keys: list[str], min_n: int = 3) -> Data
 
 
 def lag_correlations(trends: DataFrame, sales: DataFrame, max_lag: int = 7, min_days: int = 5, min_pairs: int = 3) -> DataFrame:
-    """Pearson r per brand between search index at t and revenue at t + lag, lag in [-max_lag, max_lag] days."""
-    x = daily_trend(trends, by_source=False)
-    y = daily_revenue(sales)
-    x_ok = x.groupBy("brand").agg(F.count(F.lit(1)).alias("nx")).filter(F.col("nx") >= min_days).select("brand")
-    y_ok = y.groupBy("brand").agg(F.count(F.lit(1)).alias("ny")).filter(F.col("ny") >= min_days).select("brand")
-    x = x.join(x_ok, "brand", "left_semi")
-    y = y.join(y_ok, "brand", "left_semi")
-    lags = F.explode(F.sequence(F.lit(-max_lag), F.lit(max_lag))).alias("lag")
-    shifted = x.select("brand", "date", "x", lags).withColumn("date", F.date_add("date", F.col("lag")))
-    pairs = shifted.join(y, ["brand", "date"], "inner")
+    """Pearson r per brand between search index at t and revenue at t + lag, lag in [-max_lag, max_lag] days.
+
+    Days meet in blocks of ``4 * max_lag + 1`` days. Each day of sales is sent
+    to the one or two blocks that hold days within ``max_lag`` of it, so the
+    join moves neither series once for every lag.
+    """
+    days = F.count(F.lit(1)).over(Window.partitionBy("brand"))
+    x = daily_trend(trends, by_source=False).withColumn("_days", days).filter(F.col("_days") >= min_days)
+    y = daily_revenue(sales).withColumn("_days", days).filter(F.col("_days") >= min_days)
+    day, size = F.unix_date("date"), 4 * max_lag + 1
+    reached = F.sequence(F.floor((day - max_lag) / size), F.floor((day + max_lag) / size))
+    x = x.select("brand", "date", "x", F.floor(day / size).alias("_block"))
+    y = y.select("brand", F.col("date").alias("_sold"), "y", F.explode(reached).alias("_block"))
+    pairs = x.join(y, ["brand", "_block"]).withColumn("lag", F.datediff("_sold", "date")).filter(F.abs("lag") <= max_lag)
     agg = pairs.groupBy("brand", "lag").agg(F.count(F.lit(1)).cast("bigint").alias("n"), pearson(F.col("x"), F.col("y")).alias("r"))
     return agg.filter(F.col("n") >= min_pairs).select("brand", F.col("lag").cast("int").alias("lag"), "n", "r")
 
@@ -174,10 +178,10 @@ def peak_periods(trends: DataFrame, q: float = 0.75, max_gap: int = 2) -> DataFr
     last peak at or before it and the first peak at or after it share a number.
     No day is paired with any period it is not in.
     """
-    daily = daily_trend(trends, by_source=False)
-    thresholds = daily.groupBy("brand").agg(F.percentile(F.col("x"), F.lit(q)).alias("threshold"))
-    days = daily.join(thresholds, "brand").withColumn("is_peak", F.col("x") > F.col("threshold"))
+    daily = daily_trend(trends, by_source=False).filter(F.col("brand").isNotNull())
     order = Window.partitionBy("brand").orderBy("date")
+    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    days = daily.withColumn("is_peak", F.col("x") > F.percentile(F.col("x"), F.lit(q)).over(whole))
     before = order.rowsBetween(Window.unboundedPreceding, -1)
     upto = order.rowsBetween(Window.unboundedPreceding, 0)
     after = order.rowsBetween(0, Window.unboundedFollowing)
@@ -256,16 +260,12 @@ def _first_long_peak(periods: DataFrame, min_days: int) -> DataFrame:
 
 def trend_signals(lags: DataFrame, periods: DataFrame, min_days: int = 3) -> DataFrame:
     """Leading (search leads sales), coincident and seasonal signals per brand."""
-    leading = lags.filter((F.col("best_lag") > 0) & (F.col("r") > 0.3)).select(
-        "brand", F.lit("leading").alias("signal"), F.col("best_lag").cast("double").alias("value")
-    )
-    coincident = lags.filter(F.col("best_lag") == 0).select(
-        "brand", F.lit("coincident").alias("signal"), F.col("best_lag").cast("double").alias("value")
-    )
+    signal = F.when((F.col("best_lag") > 0) & (F.col("r") > 0.3), "leading").when(F.col("best_lag") == 0, "coincident")
+    timing = lags.select("brand", signal.alias("signal"), F.col("best_lag").cast("double").alias("value")).filter(F.col("signal").isNotNull())
     seasonal = _first_long_peak(periods, min_days).select(
         "brand", F.lit("seasonal").alias("signal"), F.col("days").cast("double").alias("value")
     )
-    return leading.unionByName(coincident).unionByName(seasonal)
+    return timing.unionByName(seasonal)
 
 
 # ---------------------------------------------------------------------------

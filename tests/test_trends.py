@@ -156,3 +156,32 @@ def test_recommendations_reduce_each_feed_once(spark, scratch_dir):
     want = tr.trend_recommendations(corr, tr.best_lag(tr.lag_correlations(trends, sales)), tr.peak_periods(trends))
     assert want.count() and {r.rule for r in want.collect()} >= {"advertise", "stock_up"}
     assert_same(spark_rows(found), spark_rows(want))
+
+
+def test_lags_pair_days_within_a_brand_in_one_join(spark):
+    trends, sales = _odd_feeds(spark)
+    xs, ys = tr.daily_trend(trends, by_source=False).collect(), tr.daily_revenue(sales).collect()
+    assert {None} < {r.brand for r in xs} and {None} < {r.date for r in xs} & {r.date for r in ys} and None in {r.y for r in ys}
+    want = []
+    for brand in ("b1", "b2"):
+        x, y = ({r.date: r[2] for r in rows if r.brand == brand} for rows in (xs, ys))
+        for lag in range(-7, 8):
+            pairs = [(x[d], y[d + dt.timedelta(days=lag)]) for d in x if d and d + dt.timedelta(days=lag) in y]
+            if len(pairs) >= 3:
+                want.append((brand, lag, len(pairs)))
+    found = tr.lag_correlations(trends, sales)
+    assert sorted((r.brand, r.lag, r.n) for r in found.collect()) == sorted(want)
+    assert {r.lag for r in tr.lag_correlations(trends, sales, max_lag=0).collect()} == {0}
+    # days without a date count towards the days that a brand needs: b1 has 13 with the undated one
+    assert {r.brand for r in tr.lag_correlations(trends, sales, min_days=13).collect()} == {"b1"}
+    signals = tr.trend_signals(tr.best_lag(found), tr.peak_periods(trends))
+    assert signals._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1  # both daily series, for all signals
+
+
+def test_signals_of_leads_and_coincidence(spark):
+    lags = spark.createDataFrame(
+        [("a", 2, 0.5, 9), ("b", 2, 0.3, 9), ("c", 0, -0.9, 9), ("d", -1, 0.9, 9), (None, 0, 0.1, 9)], "brand string, best_lag int, r double, n bigint"
+    )
+    periods = spark.createDataFrame([], "brand string, start_date date, days int")
+    got = {(r.brand, r.signal, r.value) for r in tr.trend_signals(lags, periods).collect()}
+    assert got == {("a", "leading", 2.0), ("c", "coincident", 0.0), (None, "coincident", 0.0)}
